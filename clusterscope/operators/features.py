@@ -47,20 +47,22 @@ def learn_dictionary(records: DataFrame, columns: list[str] = CATEGORICAL_COLUMN
 
 def collect_dictionary(dictionary: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS,
                        max_values: int = MAX_CATEGORY_VALUES) -> dict[str, list[str]]:
-    """Bring a fitted dictionary to the driver as ``{column: [value at idx 0, 1, ...]}``.
+    """Bring a dictionary table to the driver as ``{column: [value at idx 0, 1, ...]}``.
 
-    Raises when a field has more than ``max_values`` values, before collecting
-    anything large.
+    At most ``len(columns) * max_values + 1`` rows are fetched; more raises.
     """
-    sizes = {r["column_name"]: r["n"] for r in
-             dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for c, n in sizes.items():
-        if n > max_values:
-            raise ValueError(f"field {c!r} has {n} categories, above the limit of {max_values}")
-    rows = dictionary.select("column_name", "value", "idx").collect()
-    out: dict[str, list[str]] = {c: [] for c in columns}
+    limit = len(columns) * max_values + 1
+    rows = (dictionary.filter(F.col("column_name").isin(*columns))
+            .select("column_name", "value", "idx").limit(limit).collect())
+    if len(rows) >= limit:
+        raise ValueError(f"a dictionary field has more than {max_values} values")
+    out: dict[str, list[str]] = {}
     for c in columns:
-        chosen = sorted(((r["idx"], r["value"]) for r in rows if r["column_name"] == c))
+        chosen = sorted((r["idx"], r["value"]) for r in rows if r["column_name"] == c)
+        if len(chosen) > max_values:
+            raise ValueError(f"field {c!r} has {len(chosen)} values, above the limit of {max_values}")
+        if [i for i, _ in chosen] != list(range(len(chosen))):
+            raise ValueError(f"dictionary of {c!r} does not index its values 0..n-1")
         out[c] = [v for _, v in chosen]
     return out
 
@@ -81,15 +83,21 @@ def unseen_flag(value: Column, values: list[str]) -> Column:
     return F.when(value.isin(*values), F.lit(0)).otherwise(F.lit(1))
 
 
-def mixed_vector(dictionary: dict[str, list[str]],
-                 numeric_columns: list[str] = NUMERIC_COLUMNS,
-                 categorical_columns: list[str] = CATEGORICAL_COLUMNS) -> Column:
+def mixed_slots(dictionary: dict[str, list[str]],
+                numeric_columns: list[str] = NUMERIC_COLUMNS,
+                categorical_columns: list[str] = CATEGORICAL_COLUMNS) -> list[Column]:
     """First numeric, then one one-hot block per categorical field, then the other numerics."""
     slots = [F.col(numeric_columns[0]).cast("double")]
     for c in categorical_columns:
         slots.extend(one_hot_slots(F.col(c), dictionary[c]))
     slots.extend(F.col(c).cast("double") for c in numeric_columns[1:])
-    return F.array(*slots)
+    return slots
+
+
+def mixed_vector(dictionary: dict[str, list[str]],
+                 numeric_columns: list[str] = NUMERIC_COLUMNS,
+                 categorical_columns: list[str] = CATEGORICAL_COLUMNS) -> Column:
+    return F.array(*mixed_slots(dictionary, numeric_columns, categorical_columns))
 
 
 def mixed_width(dictionary: dict[str, list[str]], n_numeric: int = len(NUMERIC_COLUMNS)) -> int:
@@ -138,15 +146,22 @@ def fit_scaling(vectors: DataFrame, features_col: str = "features",
     return Scaling([r["mean"] for r in rows], [r["std"] for r in rows])
 
 
-def scaled_vector(features: Column, scaling: Scaling) -> Column:
-    """``(x - mean) / std`` per dimension; exactly 0 in a constant dimension."""
-    slots = []
-    for i, (m, s) in enumerate(zip(scaling.mean, scaling.std)):
+def scaled_slots(slots: list[Column], scaling: Scaling) -> list[Column]:
+    """``(x - mean) / std`` per slot; exactly 0 in a constant dimension."""
+    if len(slots) != scaling.width:
+        raise ValueError(f"vector width {len(slots)} differs from the fitted width {scaling.width}")
+    out = []
+    for x, m, s in zip(slots, scaling.mean, scaling.std):
         if s is None or s == 0.0:
-            slots.append(F.lit(0.0))
+            out.append(F.lit(0.0))
         else:
-            slots.append((features[i] - F.lit(float(m))) / F.lit(float(s)))
-    return F.array(*slots)
+            out.append((x - F.lit(float(m))) / F.lit(float(s)))
+    return out
+
+
+def scaled_vector(features: Column, scaling: Scaling) -> Column:
+    """Z-score an ``array<double>`` column of the fitted width."""
+    return F.array(*scaled_slots([features[i] for i in range(scaling.width)], scaling))
 
 
 def standardize(vectors: DataFrame, features_col: str = "features",
@@ -154,3 +169,110 @@ def standardize(vectors: DataFrame, features_col: str = "features",
     """Replace ``features_col`` by its z-scored vector, fitting the scaling if not given."""
     scaling = scaling or fit_scaling(vectors, features_col)
     return vectors.withColumn(features_col, scaled_vector(F.col(features_col), scaling))
+
+
+@dataclass(frozen=True)
+class MixedEncoder:
+    """A fitted encoding of records into (optionally z-scored) mixed vectors."""
+
+    dictionary: dict[str, list[str]]
+    scaling: Scaling
+    numeric_columns: tuple[str, ...] = tuple(NUMERIC_COLUMNS)
+    categorical_columns: tuple[str, ...] = tuple(CATEGORICAL_COLUMNS)
+
+    @property
+    def width(self) -> int:
+        return self.scaling.width
+
+    def raw_slots(self) -> list[Column]:
+        return mixed_slots(self.dictionary, list(self.numeric_columns), list(self.categorical_columns))
+
+    def raw_vector(self) -> Column:
+        return F.array(*self.raw_slots())
+
+    def scaled_vector(self) -> Column:
+        return F.array(*scaled_slots(self.raw_slots(), self.scaling))
+
+    def dictionary_rows(self) -> list[tuple[str, str, int]]:
+        return [(c, v, i) for c in self.categorical_columns for i, v in enumerate(self.dictionary[c])]
+
+
+def field_profile(records: DataFrame, numeric_columns: list[str] = NUMERIC_COLUMNS,
+                  categorical_columns: list[str] = CATEGORICAL_COLUMNS) -> DataFrame:
+    """One aggregate describing every field: numeric moments and category counts.
+
+    Each row is exploded into one entry per numeric field (its value) and one
+    per categorical field (its category, weight 1); grouping by field and
+    category yields ``n, sum, sum_sq, mean, std, min, max`` per numeric field
+    and ``n`` per category.  The explode feeds the partial aggregate directly.
+    """
+    entries = [F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("value"),
+                        F.col(c).cast("double").alias("x")) for c in numeric_columns]
+    entries += [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+                         F.lit(1.0).alias("x")) for c in categorical_columns]
+    exploded = records.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    return exploded.groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("x").alias("sum"),
+        F.sum(F.col("x") * F.col("x")).alias("sum_sq"),
+        F.avg("x").alias("mean"),
+        F.stddev_pop("x").alias("std"),
+        F.min("x").alias("min"),
+        F.max("x").alias("max"),
+    )
+
+
+def fit_mixed_encoder(records: DataFrame, numeric_columns: list[str] = NUMERIC_COLUMNS,
+                      categorical_columns: list[str] = CATEGORICAL_COLUMNS,
+                      max_values: int = MAX_CATEGORY_VALUES) -> MixedEncoder:
+    """Fit dictionaries and z-score statistics of the mixed vectors in one pass.
+
+    A one-hot slot of a value seen ``n_v`` times among ``N`` records has mean
+    ``n_v / N`` and population deviation ``sqrt(n_v (N - n_v)) / N``, so the
+    slot statistics follow from the category counts and the whole fit is a
+    single aggregate whose size is bounded by the number of categories.
+    """
+    limit = len(numeric_columns) + len(categorical_columns) * max_values + 1
+    rows = field_profile(records, numeric_columns, categorical_columns).limit(limit).collect()
+    if len(rows) >= limit:
+        raise ValueError(f"a categorical field has more than {max_values} categories")
+    numeric = {r["column_name"]: r for r in rows if r["value"] is None}
+    missing = [c for c in numeric_columns if c not in numeric]
+    if missing:
+        raise ValueError("cannot fit an encoder on an empty table")
+    total = numeric[numeric_columns[0]]["n"]
+    dictionary = {c: sorted(r["value"] for r in rows
+                            if r["column_name"] == c and r["value"] is not None)
+                  for c in categorical_columns}
+    counts = {(r["column_name"], r["value"]): r["n"] for r in rows if r["value"] is not None}
+
+    def numeric_stat(c: str) -> tuple[float, float]:
+        r = numeric[c]
+        return r["mean"], 0.0 if r["min"] == r["max"] else r["std"]
+
+    means, stds = [], []
+    first = numeric_stat(numeric_columns[0])
+    means.append(first[0])
+    stds.append(first[1])
+    for c in categorical_columns:
+        for v in dictionary[c]:
+            n_v = counts[(c, v)]
+            means.append(n_v / total)
+            stds.append(0.0 if n_v == total else (n_v * (total - n_v)) ** 0.5 / total)
+    for c in numeric_columns[1:]:
+        m, s = numeric_stat(c)
+        means.append(m)
+        stds.append(s)
+    return MixedEncoder(dictionary, Scaling(means, stds), tuple(numeric_columns),
+                        tuple(categorical_columns))
+
+
+def fit_numeric_scaling(records: DataFrame, numeric_columns: list[str] = NUMERIC_COLUMNS) -> Scaling:
+    """Fit z-score statistics of the numeric fields alone (one aggregate)."""
+    rows = field_profile(records, numeric_columns, []).collect()
+    by_name = {r["column_name"]: r for r in rows}
+    if len(by_name) != len(numeric_columns):
+        raise ValueError("cannot fit a scaling on an empty table")
+    return Scaling([by_name[c]["mean"] for c in numeric_columns],
+                   [0.0 if by_name[c]["min"] == by_name[c]["max"] else by_name[c]["std"]
+                    for c in numeric_columns])
