@@ -20,6 +20,8 @@ import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,78 +63,151 @@ def initial_centroids(vectors: DataFrame, k: int, id_col: str,
     return Centroids(list(range(len(rows))), [list(map(float, r[features_col])) for r in rows])
 
 
-PARTIAL_SCHEMA = ("model int, cluster int, label string, n long, d2 double, dist double, "
-                  "sums array<double>")
-
-
-def _partial_sums(models: list[Centroids], features_col: str, label_col: str | None):
-    """Per Arrow batch: assign rows under every model and reduce them to partial
-    sums per (model, cluster, label)."""
-    import numpy as np
-    import pandas as pd
-
-    packed = [(np.asarray(m.ids, dtype=np.int64), np.asarray(m.vectors, dtype=np.float64))
-              for m in models]
-
-    def reduce_batches(batches):
+# Largest number of distinct labels tracked per cluster.
+MAX_LABELS = 10_000
+
+
+def _nearest_kernel():
+    """The per-batch assignment kernel, built as a closure so that tasks receive
+    it by value and need nothing from this package on the executors."""
+
+    def nearest(x, cents, exact=True):
+        """Index of the nearest centroid per row (ties to the lowest) and its squared distance.
+
+        ``exact`` sums (x - c)^2 centroid by centroid; otherwise the squared
+        distance is expanded as |x|^2 - 2 x.c + |c|^2 and computed with one
+        matrix product, much faster for many centroids at the cost of rounding
+        error on points very close to a centroid.
+        """
+        import numpy as np
+
+        if not exact:
+            d2 = ((x * x).sum(axis=1)[:, None] - 2.0 * (x @ cents.T)
+                  + (cents * cents).sum(axis=1)[None, :])
+            np.maximum(d2, 0.0, out=d2)
+            arg = d2.argmin(axis=1)
+            return arg, d2[np.arange(len(x)), arg]
+        best = np.full(len(x), np.inf)
+        arg = np.zeros(len(x), dtype=np.int64)
+        for j in range(len(cents)):
+            diff = x - cents[j]
+            d2 = np.einsum("ij,ij->i", diff, diff)
+            closer = d2 < best
+            best = np.where(closer, d2, best)
+            arg = np.where(closer, j, arg)
+        return arg, best
+
+    return nearest
+
+
+# Largest total model size (centroid coordinates over all models evaluated in
+# one pass) that is broadcast to the executors.
+MAX_BROADCAST_COORDINATES = 50_000_000
+
+
+def _partial_sums(packed_bc, features_col: str, label_col: str | None, labels: list,
+                  exact: bool):
+    """Per partition: assign rows under every model and accumulate, per model, one
+    flat vector of per-cluster counts, squared and plain distance totals,
+    coordinate sums and (cluster, label) counts.  ``packed_bc`` is a broadcast
+    list of centroid matrices."""
+    nearest = _nearest_kernel()
+    label_index = {v: i for i, v in enumerate(labels)}
+    n_labels = len(labels) + 1  # the last slot counts null labels
+
+    def reduce_partition(batches):
+        import numpy as np
+        import pandas as pd
+
+        packed = packed_bc.value
+        acc = None
         for pdf in batches:
             if pdf.empty:
                 continue
             x = np.stack(pdf[features_col].to_numpy()).astype(np.float64, copy=False)
             if label_col:
-                labels = pdf[label_col].astype(object)
-                label_key = labels.where(labels.notna(), "\u0000").astype(str)
-            else:
-                label_key = pd.Series(["\u0000"] * len(x))
-            rows = []
-            for model_no, (ids, cents) in enumerate(packed):
-                best = np.full(len(x), np.inf)
-                arg = np.zeros(len(x), dtype=np.int64)
-                for j in range(len(cents)):
-                    diff = x - cents[j]
-                    d2 = np.einsum("ij,ij->i", diff, diff)
-                    closer = d2 < best
-                    best = np.where(closer, d2, best)
-                    arg = np.where(closer, j, arg)
-                dist = np.sqrt(best)
-                keys = pd.DataFrame({"c": arg, "l": label_key.to_numpy()})
-                for (c, lab), idx in keys.groupby(["c", "l"], sort=False).indices.items():
-                    rows.append((model_no, int(ids[c]), None if lab == "\u0000" else lab,
-                                 int(len(idx)), float(best[idx].sum()), float(dist[idx].sum()),
-                                 x[idx].sum(axis=0).tolist()))
-            yield pd.DataFrame(rows, columns=["model", "cluster", "label", "n", "d2", "dist", "sums"])
-
-    return reduce_batches
+                codes = pdf[label_col].map(label_index).fillna(n_labels - 1).astype(np.int64).to_numpy()
+            if acc is None:
+                acc = [np.zeros(len(c) * (3 + x.shape[1] + (n_labels if label_col else 0)))
+                       for c in packed]
+            for model_no, cents in enumerate(packed):
+                k, d = cents.shape
+                arg, best = nearest(x, cents, exact)
+                out = acc[model_no]
+                out[0:k] += np.bincount(arg, minlength=k)
+                out[k:2 * k] += np.bincount(arg, weights=best, minlength=k)
+                out[2 * k:3 * k] += np.bincount(arg, weights=np.sqrt(best), minlength=k)
+                member = np.zeros((len(x), k))
+                member[np.arange(len(x)), arg] = 1.0
+                out[3 * k:3 * k + k * d] += (member.T @ x).ravel()
+                if label_col:
+                    out[3 * k + k * d:] += np.bincount(arg * n_labels + codes, minlength=k * n_labels)
+        if acc is not None:
+            yield pd.DataFrame({"model": np.arange(len(acc), dtype=np.int32), "v": acc})
+
+    return reduce_partition
+
+
+def distinct_labels(vectors: DataFrame, label_col: str, limit: int = MAX_LABELS) -> list:
+    """The distinct non-null labels (as text), at most ``limit`` of them."""
+    rows = (vectors.select(F.col(label_col).cast("string").alias("l")).filter(F.col("l").isNotNull())
+            .distinct().limit(limit + 1).collect())
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} distinct labels")
+    return sorted(r["l"] for r in rows)
 
 
 def evaluate_many(vectors: DataFrame, models: list[Centroids], features_col: str = "features",
-                  label_col: str | None = None) -> list[Evaluation]:
-    """Evaluate several models in one pass over the vectors."""
+                  label_col: str | None = None, exact: bool = True,
+                  labels: list | None = None) -> list[Evaluation]:
+    """Evaluate several models in one pass over the vectors.
+
+    Each partition emits one flat partial vector per model; Spark adds them per
+    model with ``Summarizer`` and only one vector per model reaches the driver.
+    """
+    import numpy as np
+
     cols = [features_col] + ([label_col] if label_col else [])
     src = vectors.select(*cols)
     if label_col:
         src = src.withColumn(label_col, F.col(label_col).cast("string"))
-    partials = src.mapInPandas(_partial_sums(models, features_col, label_col), PARTIAL_SCHEMA)
-    # One combining aggregate: coordinate sums at dims 0..d-1, and the count,
-    # squared-distance and distance totals at dims -3, -2 and -1.
-    values = F.concat(F.array(F.col("n").cast("double"), F.col("d2"), F.col("dist")), F.col("sums"))
-    cells = partials.select("model", "cluster", "label", F.posexplode(values).alias("pos", "v"))
-    rows = (cells.groupBy("model", "cluster", "label", (F.col("pos") - 3).alias("dim"))
-            .agg(F.sum("v").alias("v")).collect())
-    out = [Evaluation({}, {}, 0.0, 0.0, {}) for _ in models]
-    for r in rows:
-        ev, width = out[r["model"]], models[r["model"]].width
-        c, dim, v = r["cluster"], r["dim"], r["v"]
-        if dim == -3:
-            ev.counts[c] = ev.counts.get(c, 0) + int(round(v))
+        labels = distinct_labels(vectors, label_col) if labels is None else labels
+    else:
+        labels = []
+    coordinates = sum(m.k * m.width for m in models)
+    if coordinates > MAX_BROADCAST_COORDINATES:
+        raise ValueError(f"{coordinates} centroid coordinates exceed the broadcast limit")
+    packed_bc = vectors.sparkSession.sparkContext.broadcast(
+        [np.asarray(m.vectors, dtype=np.float64) for m in models])
+    try:
+        partials = src.mapInPandas(_partial_sums(packed_bc, features_col, label_col, labels, exact),
+                                   "model int, v array<double>")
+        combined = partials.groupBy("model").agg(
+            vector_to_array(Summarizer.sum(array_to_vector(F.col("v")))).alias("v"))
+        totals = {r["model"]: np.asarray(r["v"]) for r in combined.collect()}
+    finally:
+        packed_bc.destroy()
+    n_labels = len(labels) + 1
+    out = []
+    for model_no, m in enumerate(models):
+        k, d = m.k, m.width
+        ev = Evaluation({}, {}, 0.0, 0.0, {})
+        v = totals.get(model_no)
+        if v is not None:
+            counts = np.rint(v[0:k]).astype(np.int64)
+            ev.cost = float(v[k:2 * k].sum())
+            ev.distance_sum = float(v[2 * k:3 * k].sum())
+            sums = v[3 * k:3 * k + k * d].reshape(k, d)
+            for i, cid in enumerate(m.ids):
+                if counts[i]:
+                    ev.counts[cid] = int(counts[i])
+                    ev.sums[cid] = sums[i].tolist()
             if label_col:
-                ev.contingency[(c, r["label"])] = int(round(v))
-        elif dim == -2:
-            ev.cost += v
-        elif dim == -1:
-            ev.distance_sum += v
-        else:
-            ev.sums.setdefault(c, [0.0] * width)[dim] += v
+                table = np.rint(v[3 * k + k * d:]).astype(np.int64).reshape(k, n_labels)
+                for i, j in zip(*np.nonzero(table)):
+                    lab = labels[j] if j < len(labels) else None
+                    ev.contingency[(m.ids[i], lab)] = int(table[i, j])
+        out.append(ev)
     return out
 
 
@@ -144,14 +219,16 @@ def evaluate(vectors: DataFrame, centroids: Centroids, features_col: str = "feat
 
 def move(centroids: Centroids, ev: Evaluation) -> tuple[Centroids, float]:
     """New centroids (means of their rows; an empty cluster stays) and the largest move."""
-    new_vectors = []
-    max_move = 0.0
-    for cid, old in zip(centroids.ids, centroids.vectors):
+    import numpy as np
+
+    old = np.asarray(centroids.vectors, dtype=np.float64)
+    new = old.copy()
+    for row, cid in enumerate(centroids.ids):
         n = ev.counts.get(cid, 0)
-        new = [s / n for s in ev.sums[cid]] if n else list(old)
-        max_move = max(max_move, math.sqrt(sum((a - b) ** 2 for a, b in zip(new, old))))
-        new_vectors.append(new)
-    return Centroids(list(centroids.ids), new_vectors), max_move
+        if n:
+            new[row] = np.asarray(ev.sums[cid], dtype=np.float64) / n
+    moves = np.sqrt(((new - old) ** 2).sum(axis=1)) if len(old) else np.zeros(0)
+    return Centroids(list(centroids.ids), new.tolist()), float(moves.max()) if len(moves) else 0.0
 
 
 @dataclass
@@ -165,7 +242,8 @@ class Trace:
 
 def refine_many(vectors: DataFrame, starts: list[Centroids], steps: int,
                 features_col: str = "features", label_col: str | None = None,
-                tol: float | None = None, final_evaluation: bool = True) -> list[Trace]:
+                tol: float | None = None, final_evaluation: bool = True,
+                exact: bool = True) -> list[Trace]:
     """Run Lloyd steps for several models at once: one pass over the data per step.
 
     Returns, per model, the evaluation before every step and (optionally) after
@@ -174,12 +252,14 @@ def refine_many(vectors: DataFrame, starts: list[Centroids], steps: int,
     should be persisted by the caller when it is expensive to recompute.
     """
     traces = [Trace([], [], []) for _ in starts]
+    labels = distinct_labels(vectors, label_col) if label_col else None
     current = list(starts)
     active = list(range(len(starts)))
     for _ in range(steps):
         if not active:
             break
-        evs = evaluate_many(vectors, [current[i] for i in active], features_col, label_col)
+        evs = evaluate_many(vectors, [current[i] for i in active], features_col, label_col, exact,
+                            labels)
         still = []
         for i, ev in zip(active, evs):
             traces[i].centroids.append(current[i])
@@ -192,7 +272,8 @@ def refine_many(vectors: DataFrame, starts: list[Centroids], steps: int,
     for i, t in enumerate(traces):
         t.centroids.append(current[i])
     if final_evaluation:
-        for t, ev in zip(traces, evaluate_many(vectors, current, features_col, label_col)):
+        for t, ev in zip(traces, evaluate_many(vectors, current, features_col, label_col, exact,
+                                               labels)):
             t.evaluations.append(ev)
     return traces
 
@@ -204,6 +285,45 @@ def refine(vectors: DataFrame, start: Centroids, steps: int, features_col: str =
     return refine_many(vectors, [start], steps, features_col, label_col, tol, final_evaluation)[0]
 
 
+def assign_batches(vectors: DataFrame, centroids: Centroids,
+                   features_col: str = "features") -> DataFrame:
+    """Add ``cluster``, ``d2`` and ``distance`` to every row, batch by batch.
+
+    For models too large to unroll into column expressions; the centroids
+    travel with the task and each Arrow batch is assigned with NumPy.
+    """
+    import numpy as np
+
+    ids = np.asarray(centroids.ids, dtype=np.int64)
+    cents = np.asarray(centroids.vectors, dtype=np.float64)
+    schema = (vectors.schema.simpleString()[len("struct<"):-1]
+              + ",cluster:int,d2:double,distance:double")
+    schema = "struct<" + schema + ">"
+    nearest = _nearest_kernel()
+
+    def assign(batches):
+        import numpy as np
+
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(cluster=[], d2=[], distance=[])
+                continue
+            x = np.stack(pdf[features_col].to_numpy()).astype(np.float64, copy=False)
+            arg, best = nearest(x, cents)
+            yield pdf.assign(cluster=ids[arg].astype(np.int32), d2=best, distance=np.sqrt(best))
+
+    return vectors.mapInPandas(assign, schema)
+
+
 def persisted(df: DataFrame) -> DataFrame:
-    """Keep vectors reused across passes; spills to disk rather than failing."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Keep vectors reused across passes, spread evenly over the cluster's cores.
+
+    Iterative fits are CPU-bound per pass, so the vectors are redistributed
+    round-robin into at least as many partitions as the session has cores (or
+    its configured shuffle width, if larger) before caching; storage spills to
+    disk rather than failing.
+    """
+    spark = df.sparkSession
+    width = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    return df.repartition(width).persist(StorageLevel.MEMORY_AND_DISK)
