@@ -276,3 +276,51 @@ def fit_numeric_scaling(records: DataFrame, numeric_columns: list[str] = NUMERIC
     return Scaling([by_name[c]["mean"] for c in numeric_columns],
                    [0.0 if by_name[c]["min"] == by_name[c]["max"] else by_name[c]["std"]
                     for c in numeric_columns])
+
+
+def mixed_feature_stats(records: DataFrame, numeric_columns: list[str] = NUMERIC_COLUMNS,
+                        categorical_columns: list[str] = CATEGORICAL_COLUMNS) -> DataFrame:
+    """``dim, n, sum, sum_sq, mean, std`` of the mixed vectors, from one field profile.
+
+    A one-hot slot of a value seen ``n_v`` times among ``N`` records has sum and
+    sum of squares ``n_v``, mean ``n_v / N`` and population deviation
+    ``sqrt(n_v (N - n_v)) / N``; dimensions are numbered after the field
+    profile is aggregated, with windows over that small table only.  The
+    dictionary order is code-point order, as in ``learn_dictionary``.
+    """
+    profile = field_profile(records, numeric_columns, categorical_columns)
+    everything = Window.partitionBy()
+    cat_order = F.create_map(*[x for i, c in enumerate(categorical_columns)
+                               for x in (F.lit(c), F.lit(i))])
+    num_order = F.create_map(*[x for i, c in enumerate(numeric_columns)
+                               for x in (F.lit(c), F.lit(i))])
+    is_cat = F.col("value").isNotNull()
+    block = Window.partitionBy("column_name")
+    earlier_blocks = Window.orderBy("_cat_pos").rangeBetween(Window.unboundedPreceding, -1)
+    df = (profile
+          .withColumn("_cat_pos", F.when(is_cat, cat_order[F.col("column_name")]))
+          .withColumn("_num_pos", F.when(~is_cat, num_order[F.col("column_name")]))
+          .withColumn("_total", F.max(F.when(F.col("_num_pos") == 0, F.col("n"))).over(everything))
+          .withColumn("_n_cats", F.count(F.when(is_cat, 1)).over(everything))
+          .withColumn("_idx", F.row_number().over(block.orderBy("value")) - 1)
+          .withColumn("_block", F.count(F.lit(1)).over(block)))
+    # Start of each categorical block: sizes of the blocks of earlier fields.
+    starts = (df.filter(is_cat).select("_cat_pos", "_block").distinct()
+              .withColumn("_start", F.coalesce(F.sum("_block").over(earlier_blocks), F.lit(0)))
+              .select("_cat_pos", "_start"))
+    df = df.join(F.broadcast(starts), "_cat_pos", "left")
+    dim = F.when(is_cat, 1 + F.col("_start") + F.col("_idx")) \
+        .when(F.col("_num_pos") == 0, F.lit(0)) \
+        .otherwise(F.col("_num_pos") + F.col("_n_cats"))
+    total = F.col("_total").cast("double")
+    n_v = F.col("n").cast("double")
+    return df.select(
+        dim.cast("int").alias("dim"),
+        F.col("_total").alias("n"),
+        F.when(is_cat, n_v).otherwise(F.col("sum")).alias("sum"),
+        F.when(is_cat, n_v).otherwise(F.col("sum_sq")).alias("sum_sq"),
+        F.when(is_cat, n_v / total).otherwise(F.col("mean")).alias("mean"),
+        F.when(is_cat, F.when(n_v == total, F.lit(0.0))
+               .otherwise(F.sqrt(n_v * (total - n_v)) / total))
+        .when(F.col("min") == F.col("max"), F.lit(0.0)).otherwise(F.col("std")).alias("std"),
+    )

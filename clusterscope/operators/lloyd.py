@@ -137,9 +137,11 @@ def _partial_sums(packed_bc, features_col: str, label_col: str | None, labels: l
                 out[0:k] += np.bincount(arg, minlength=k)
                 out[k:2 * k] += np.bincount(arg, weights=best, minlength=k)
                 out[2 * k:3 * k] += np.bincount(arg, weights=np.sqrt(best), minlength=k)
-                member = np.zeros((len(x), k))
-                member[np.arange(len(x)), arg] = 1.0
-                out[3 * k:3 * k + k * d] += (member.T @ x).ravel()
+                order = np.argsort(arg, kind="stable")
+                present, starts_at = np.unique(arg[order], return_index=True)
+                sums = np.zeros((k, d))
+                sums[present] = np.add.reduceat(x[order], starts_at, axis=0)
+                out[3 * k:3 * k + k * d] += sums.ravel()
                 if label_col:
                     out[3 * k + k * d:] += np.bincount(arg * n_labels + codes, minlength=k * n_labels)
         if acc is not None:

@@ -18,14 +18,20 @@ from pyspark.sql import functions as F
 COLLECT_LIMIT = 100_000
 
 
-def value_at_rank(values: DataFrame, col: str, rank: int, accuracy: int = 10_000,
+def value_at_rank(values: DataFrame, col: str, rank, accuracy: int = 10_000,
                   collect_limit: int = COLLECT_LIMIT) -> float | None:
-    """The value at 1-based ``rank`` when non-null ``col`` values are sorted ascending."""
+    """The value at 1-based ``rank`` when non-null ``col`` values are sorted ascending.
+
+    ``rank`` is a number, or a function of the count of non-null values
+    (for example a quantile's position), evaluated after one counting pass.
+    """
     cand = values.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
     cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
     persisted = [cand]
     try:
         n = cand.count()
+        if callable(rank):
+            rank = rank(n)
         if rank < 1 or rank > n:
             return None
         target = rank

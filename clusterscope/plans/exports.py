@@ -165,6 +165,8 @@ rows AS (
 
 EXPORT_PARSE_SQL = _EXPORT_KEPT + "\nSELECT file_name, line_no, cluster, features FROM rows"
 
+EXPORT_REJECTS_SQL = _EXPORT_KEPT + "\nSELECT file_name, line_no FROM k WHERE NOT coalesce(kept, false)"
+
 CLUSTER_COUNT_SQL = _EXPORT_KEPT + """
 SELECT (SELECT count(*) FROM rows)::BIGINT AS n_rows,
        (SELECT count(DISTINCT cluster) FROM rows)::INTEGER AS n_clusters,

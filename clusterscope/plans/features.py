@@ -61,8 +61,12 @@ def mixed_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per dimension of the mixed vectors: n, sum, sum of squares, mean, population std."""
-    return feat.feature_stats(mixed_features(spark, base_dir))
+    """Per dimension of the mixed vectors: n, sum, sum of squares, mean, population std.
+
+    One pass: numeric moments and category counts are aggregated together and
+    the one-hot slots' statistics follow from the counts.
+    """
+    return feat.mixed_feature_stats(clean(spark, base_dir))
 
 
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clusterscope.operators import records as rec
 from clusterscope.plans.common import clean, clean_records_sql, read_records
-from clusterscope.schema import CONN_RECORD_COLUMNS
+from clusterscope.schema import CONN_RECORD_COLUMNS, NUMERIC_COLUMNS
 
 
 def clean_records_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,6 +69,26 @@ SELECT (event_ts AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS n,
        max((epoch_us(ingest_ts) - epoch_us(event_ts)) / 1e6) AS max_delay_s
 FROM deliveries GROUP BY day"""
 
+RECORD_QUARANTINE_SQL = """WITH firsts AS (
+    SELECT * FROM conn_records
+    QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY ingest_ts) = 1
+),
+probed AS (
+    SELECT conn_id, service, label, """ + " + ".join(f"{c} * 0.0" for c in NUMERIC_COLUMNS) + """ AS probe
+    FROM firsts
+)
+SELECT conn_id,
+       CASE WHEN service IS NULL OR label IS NULL THEN 'null_text'
+            WHEN probe IS NULL THEN 'null_number'
+            ELSE 'not_finite' END AS reason
+FROM probed
+WHERE service IS NULL OR label IS NULL OR probe IS NULL OR isnan(probe)"""
+
+LATE_ARRIVALS_SQL = """
+SELECT DISTINCT conn_id, sensor, event_ts, ingest_ts,
+       (epoch_us(ingest_ts) - epoch_us(event_ts)) / 1e6 AS delay_s
+FROM conn_records WHERE epoch_us(ingest_ts) - epoch_us(event_ts) > 7200000000"""
+
 RECORDS_UPSERT_SQL = """
 SELECT * FROM conn_records
 QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY ingest_ts DESC) = 1"""

@@ -117,9 +117,8 @@ def distance_outliers(spark: SparkSession, base_dir: str, model_id: str = DEFAUL
     order, found by distributed selection; records tied with it are not output.
     """
     assigned = assigned_records(spark, base_dir, model_id, ("conn_id", "sensor", "label"))
-    n = assigned.count()
-    rank = -(-int(round(quantile * 1_000_000)) * n // 1_000_000)
-    threshold = value_at_rank(assigned, "distance", rank) if n else None
+    per_million = int(round(quantile * 1_000_000))
+    threshold = value_at_rank(assigned, "distance", lambda n: -(-per_million * n // 1_000_000))
     return (
         assigned.filter(F.col("distance") > F.lit(threshold))
         .select("conn_id", "sensor", "label", "cluster", "distance",

@@ -40,6 +40,9 @@ CASES = [
     ("duplicate_report", records.duplicate_report, records.DUPLICATE_REPORT_SQL),
     ("late_arrival_daily", records.late_arrival_daily, records.LATE_ARRIVAL_DAILY_SQL),
     ("records_upsert", records.records_upsert, records.RECORDS_UPSERT_SQL),
+    ("record_quarantine", records.record_quarantine, records.RECORD_QUARANTINE_SQL),
+    ("late_arrivals", records.late_arrivals, records.LATE_ARRIVALS_SQL),
+    ("export_rejects", exports.export_rejects, exports.EXPORT_REJECTS_SQL),
     ("feed_ingest", exports.feed_ingest, exports.FEED_INGEST_SQL),
     ("feed_quarantine", exports.feed_quarantine, exports.FEED_QUARANTINE_SQL),
     ("feed_file_summary", exports.feed_file_summary, exports.FEED_FILE_SUMMARY_SQL),
