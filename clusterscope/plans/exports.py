@@ -87,7 +87,7 @@ def write_export_with_saved_model(spark: SparkSession, base_dir: str, path: str,
     exp.write_export(export_with_saved_model(spark, base_dir, model_id), path, overwrite)
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# The results of the jobs above stated in SQL (DuckDB dialect), for the tests.
 _DECIMAL = feed.DECIMAL_PATTERN
 _NON_FINITE = feed.NON_FINITE_PATTERN
 

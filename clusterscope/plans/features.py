@@ -115,7 +115,7 @@ def unseen_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     return counted.join(known, ["column_name", "value"], "left_anti")
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# The results of the jobs above stated in SQL (DuckDB dialect), for the tests.
 _CLEAN = "WITH " + clean_records_sql()
 
 _DICTIONARY = _CLEAN + ",\npairs AS (\n" + "\n    UNION ALL\n".join(

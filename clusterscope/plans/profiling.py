@@ -92,12 +92,11 @@ def approx_top_services(spark: SparkSession, base_dir: str, support: float = 0.0
     """
     pairs = clean(spark, base_dir, "protocol_type", "service").groupBy(
         "protocol_type", "service").agg(F.count(F.lit(1)).alias("n_est"))
-    pairs = pairs.persist()
     total = pairs.agg(F.sum("n_est")).first()[0] or 0
     return pairs.filter(F.col("n_est") > F.lit(support) * F.lit(total))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# The results of the jobs above stated in SQL (DuckDB dialect), for the tests.
 _CLEAN = "WITH " + clean_records_sql()
 
 LABEL_COUNTS_SQL = """WITH firsts AS (

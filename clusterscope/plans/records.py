@@ -45,7 +45,7 @@ def records_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.merge_latest(None, read_records(spark, base_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# The results of the jobs above stated in SQL (DuckDB dialect), for the tests.
 CLEAN_RECORDS_BUILD_SQL = "WITH " + clean_records_sql() + "\nSELECT * FROM clean"
 
 DUPLICATE_REPORT_SQL = """

@@ -152,8 +152,8 @@ def approx_distance_quantiles(spark: SparkSession, base_dir: str, model_id: str
     )
 
 
-# Reference SQL (DuckDB) for the deterministic jobs above, over tables
-# registered under their names; used by the tests as an independent oracle.
+# The results of the deterministic jobs above stated in SQL (DuckDB dialect),
+# over tables registered under their names; the tests compare both.
 _ASSIGNED = "WITH " + assigned_sql(DEFAULT_MODEL)
 
 CLUSTER_ASSIGNMENT_SQL = _ASSIGNED + "\nSELECT conn_id, cluster FROM assigned"

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute force, round trips or bounds."""
+"""Jobs without an SQL statement, checked against brute force, round trips or bounds."""
 
 from __future__ import annotations
 

@@ -107,7 +107,7 @@ def test_projection_normalises_rows(spark):
 
 
 def test_mixed_vector_of_the_two_documented_records(spark):
-    # The two raw records quoted in the original job's comments.
+    # Two records in the 42-field layout (only the fields used here).
     df = spark.createDataFrame(
         [(1.0, "tcp", "smtp", "SF", 950.0, 493.0), (0.0, "icmp", "ecr_i", "SF", 1032.0, 0.0)],
         "duration double, protocol_type string, service string, flag string, src_bytes double, dst_bytes double")

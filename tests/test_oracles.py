@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as that SQL on DuckDB."""
+"""Every job whose result is stated in SQL returns the same rows as that SQL on DuckDB."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, data_dir, scale, name, query, sql):
+def test_query_matches_its_sql(spark, data_dir, scale, name, query, sql):
     tables = str(data_dir / scale)
     got = query(spark, tables).toPandas()
     expected = duckdb_frame(tables, sql)
