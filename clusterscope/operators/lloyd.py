@@ -125,6 +125,7 @@ def _partial_sums(packed_bc, features_col: str, label_col: str | None, labels: l
             if pdf.empty:
                 continue
             x = np.stack(pdf[features_col].to_numpy()).astype(np.float64, copy=False)
+            xt = np.ascontiguousarray(x.T)
             if label_col:
                 codes = pdf[label_col].map(label_index).fillna(n_labels - 1).astype(np.int64).to_numpy()
             if acc is None:
@@ -137,10 +138,8 @@ def _partial_sums(packed_bc, features_col: str, label_col: str | None, labels: l
                 out[0:k] += np.bincount(arg, minlength=k)
                 out[k:2 * k] += np.bincount(arg, weights=best, minlength=k)
                 out[2 * k:3 * k] += np.bincount(arg, weights=np.sqrt(best), minlength=k)
-                order = np.argsort(arg, kind="stable")
-                present, starts_at = np.unique(arg[order], return_index=True)
-                sums = np.zeros((k, d))
-                sums[present] = np.add.reduceat(x[order], starts_at, axis=0)
+                sums = np.stack([np.bincount(arg, weights=xt[j], minlength=k)
+                                 for j in range(d)], axis=1)
                 out[3 * k:3 * k + k * d] += sums.ravel()
                 if label_col:
                     out[3 * k + k * d:] += np.bincount(arg * n_labels + codes, minlength=k * n_labels)

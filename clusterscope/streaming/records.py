@@ -30,9 +30,8 @@ from clusterscope.streaming.sources import record_stream, start_batches, write_b
 LATE_SECONDS = 7200.0
 
 
-def _first_arrival_state():
+def _first_arrival_state(columns: list[str]):
     """The per-conn_id state function, built as a closure so it ships by value."""
-    columns = list(CONN_RECORD_COLUMNS)
 
     def first_arrival(key, batches, state):
         if state.exists:
@@ -54,23 +53,28 @@ def _first_arrival_state():
     return first_arrival
 
 
-def first_arrivals(records: DataFrame) -> DataFrame:
-    """Streaming first delivery of every conn_id; later deliveries are dropped."""
-    return records.groupBy("conn_id").applyInPandasWithState(
-        _first_arrival_state(), conn_record_schema(),
-        T.StructType([T.StructField("seen", T.BooleanType())]), "append", "NoTimeout")
-
-
 ARRIVALS_SCHEMA = T.StructType(list(conn_record_schema().fields) + [
     T.StructField("reason", T.StringType(), True)])
 
 
+def first_arrivals(records: DataFrame) -> DataFrame:
+    """Streaming first delivery of every conn_id, tagged with its validity reason.
+
+    The reason is computed on the JVM before the stateful step: rows cross to
+    Python as Arrow batches, where a NaN in a numeric field would read back as
+    null, so only the reason (not the numbers) decides validity.
+    """
+    tagged = records.withColumn("reason", invalid_reason())
+    return tagged.groupBy("conn_id").applyInPandasWithState(
+        _first_arrival_state(ARRIVALS_SCHEMA.fieldNames()), ARRIVALS_SCHEMA,
+        T.StructType([T.StructField("seen", T.BooleanType())]), "append", "NoTimeout")
+
+
 def start_arrivals(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
                    max_files_per_trigger: int | None = None,
                    available_now: bool = True) -> StreamingQuery:
     """Stage one: de-duplicate, validate and write ``arrivals``, ``records`` and ``quarantine``."""
     stream = first_arrivals(record_stream(spark, landing_dir, max_files_per_trigger))
-    stream = stream.withColumn("reason", invalid_reason())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
