@@ -100,6 +100,9 @@ def _nearest_kernel():
     return nearest
 
 
+# Number of groups per model in the first level of combining partial sums.
+COMBINE_FAN_IN = 64
+
 # Largest total model size (centroid coordinates over all models evaluated in
 # one pass) that is broadcast to the executors.
 MAX_BROADCAST_COORDINATES = 50_000_000
@@ -183,8 +186,13 @@ def evaluate_many(vectors: DataFrame, models: list[Centroids], features_col: str
     try:
         partials = src.mapInPandas(_partial_sums(packed_bc, features_col, label_col, labels, exact),
                                    "model int, v array<double>")
-        combined = partials.groupBy("model").agg(
-            vector_to_array(Summarizer.sum(array_to_vector(F.col("v")))).alias("v"))
+        # Two levels: partials first meet in up to COMBINE_FAN_IN groups per
+        # model, so no single task adds up the partials of every partition.
+        spread = partials.groupBy(
+            "model", (F.spark_partition_id() % COMBINE_FAN_IN).alias("_slot")
+        ).agg(Summarizer.sum(array_to_vector(F.col("v"))).alias("v"))
+        combined = spread.groupBy("model").agg(
+            vector_to_array(Summarizer.sum(F.col("v"))).alias("v"))
         totals = {r["model"]: np.asarray(r["v"]) for r in combined.collect()}
     finally:
         packed_bc.destroy()
