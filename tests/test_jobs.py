@@ -46,6 +46,18 @@ def test_feed_line_rules(spark):
             summary["n_header"], summary["n_blank"]) == (1, 9, 3, 4, 1, 1)
 
 
+def test_feed_from_text_files(spark, tmp_path):
+    # Landed text files made up for the test.
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "cap-1.csv").write_text(GOOD + "\n" + "duration,protocol_type\n" + "x,y\n")
+    (folder / "cap-2.csv").write_text(GOOD + "\r\n")
+    lines = feed.read_text_folder(spark, str(folder))
+    good = feed.ingest(lines).collect()
+    assert len(good) == 2 and {r["label"] for r in good} == {"normal."}
+    assert [r["reason"] for r in feed.quarantine(lines).collect()] == ["field_count"]
+
+
 def test_export_round_trip_and_overwrite(spark, sf001, tmp_path):
     lines = exports.export_with_saved_model(spark, sf001)
     out = str(tmp_path / "export")
