@@ -84,4 +84,4 @@ def loaded(spark: SparkSession, out_dir: str, table: str = "records") -> DataFra
         return None
     runs = ledger.select(F.col("run").cast("string").alias("run")).distinct()
     rows = spark.read.parquet(f"{out_dir}/{table}").withColumn("run", F.col("run").cast("string"))
-    return rows.join(F.broadcast(runs), "run", "left_semi").drop("run")
+    return rows.join(runs, "run", "left_semi").drop("run")

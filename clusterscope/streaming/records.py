@@ -29,6 +29,9 @@ from clusterscope.streaming.sources import record_stream, start_batches, write_b
 
 LATE_SECONDS = 7200.0
 
+# Largest saved dictionary that is broadcast to the stream's tasks.
+MAX_DICTIONARY_ROWS = 100_000
+
 
 def _first_arrival_state(columns: list[str]):
     """The per-conn_id state function, built as a closure so it ships by value."""
@@ -212,7 +215,9 @@ def start_new_category_alerts(spark: SparkSession, out_dir: str, dictionary: Dat
                             for c in CATEGORICAL_COLUMNS])).alias("p"),
     ).select("p.column_name", "p.value", "conn_id", "ingest_ts")
     known = dictionary.select("column_name", "value")
-    unknown = values.join(F.broadcast(known), ["column_name", "value"], "left_anti")
+    if known.limit(MAX_DICTIONARY_ROWS + 1).count() <= MAX_DICTIONARY_ROWS:
+        known = F.broadcast(known)
+    unknown = values.join(known, ["column_name", "value"], "left_anti")
     alerts = unknown.groupBy("column_name", "value").agg(
         F.min(F.struct("ingest_ts", "conn_id")).alias("first"), F.count(F.lit(1)).alias("n")
     ).select("column_name", "value", F.col("first.conn_id").alias("conn_id"),

@@ -159,7 +159,7 @@ def test_restarts_recover_separated_groups_and_keep_the_best(spark):
     found = sorted(tuple(np.round(c)) for c in parallel.centroids.vectors)
     assert found == sorted(tuple(c) for c in centres.round())
     assert parallel.evaluation.entropy() == pytest.approx(0.0, abs=1e-12)
-    on_sample = {r["k"]: r for r in restarts.fit_restarts_on_sample(df, [3], runs=5, seed=1).collect()}
+    on_sample = {r["k"]: r for r in restarts.fit_restarts_on_sample(df, [3], runs=5, seed=1)}
     assert on_sample[3]["cost"] == pytest.approx(parallel.cost, rel=1e-9)
 
 
