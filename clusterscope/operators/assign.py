@@ -68,14 +68,22 @@ def assign_to_centroids(vectors: DataFrame, centroids: Centroids,
     """Add ``cluster``, ``d2`` (squared distance) and ``distance`` to each row.
 
     The vector is read either from ``feature_columns`` (scalar columns) or
-    from the array column ``features_col``.
+    from the array column ``features_col``.  Models up to
+    ``MAX_UNROLLED_TERMS`` coordinates are unrolled into column expressions;
+    larger ones are assigned per Arrow batch.
     """
     if centroids.k == 0:
         raise ValueError("cannot assign rows to a model without centroids")
     if centroids.k * centroids.width > MAX_UNROLLED_TERMS:
-        raise ValueError(
-            f"model of {centroids.k} x {centroids.width} exceeds the unrolled assignment "
-            f"limit of {MAX_UNROLLED_TERMS} coordinates")
+        # Too large to unroll: assign batch by batch with vectorised arithmetic.
+        # The rows cross to Python as Arrow batches, so they should be clean
+        # (a NaN in a passed-through double column would read back as null).
+        from clusterscope.operators.lloyd import assign_batches
+
+        if feature_columns is None:
+            return assign_batches(vectors, centroids, features_col)
+        packed = vectors.withColumn("_assign_vec", F.array(*[F.col(c) for c in feature_columns]))
+        return assign_batches(packed, centroids, "_assign_vec").drop("_assign_vec")
     cols = ([F.col(c) for c in feature_columns] if feature_columns is not None
             else element_columns(features_col, centroids.width))
     best = nearest_centroid(cols, centroids.vectors, centroids.ids)

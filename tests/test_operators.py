@@ -87,6 +87,18 @@ def test_ties_go_to_the_lowest_cluster(spark):
     assert struct["cluster"] == 0 and struct["d2"] == 1.0
 
 
+def test_large_models_fall_back_to_batch_assignment(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    cents = rng.normal(size=(400, 40))
+    pts = rng.normal(size=(50, 40))
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(pts)], "id long, features array<double>")
+    got = {r["id"]: r["cluster"] for r in assign_to_centroids(df, Centroids(list(range(400)), cents.tolist())).collect()}
+    want = ((pts[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    assert [got[i] for i in range(50)] == want.tolist()
+
+
 def test_entropy_is_zero_for_pure_clusters(spark):
     counts = spark.createDataFrame([(0, "a", 5), (1, "b", 3)], "cluster int, label string, n long")
     assert scoring.conditional_entropy(counts).first()["entropy"] == 0.0
