@@ -11,14 +11,25 @@ from clusterscope.sources.tables import read_table
 
 DEFAULT_MODEL = "raw38_k8"
 
+# Session setting naming a clean-record table already written by
+# ``records.write_clean_tables``; when set, jobs read it instead of
+# de-duplicating and validating ``conn_records`` again.
+CLEAN_TABLE_SETTING = "clusterscope.cleanRecordsPath"
+
 
 def read_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "conn_records")
 
 
 def clean(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
-    """Clean records, projected to ``columns`` (all record columns when none are named)."""
-    df = clean_records(read_records(spark, base_dir))
+    """Clean records, projected to ``columns`` (all record columns when none are named).
+
+    With the session setting ``clusterscope.cleanRecordsPath`` pointing at a
+    clean table written once by ``records.write_clean_tables``, the table is
+    read (with column pruning) instead of repeating the de-duplicating shuffle.
+    """
+    prebuilt = spark.conf.get(CLEAN_TABLE_SETTING, None)
+    df = spark.read.parquet(prebuilt) if prebuilt else clean_records(read_records(spark, base_dir))
     return df.select(*columns) if columns else df
 
 

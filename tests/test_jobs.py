@@ -199,3 +199,20 @@ def test_sample_queries(spark, sf001):
     assert kmeans.sample_exact_records(spark, sf001, n=10 ** 9).count() == total
     frac = kmeans.sample_fraction_records(spark, sf001, p=0.05, seed=4).count()
     assert abs(frac - total * 0.05) <= 5 * math.sqrt(total * 0.05 * 0.95)
+
+
+def test_jobs_read_a_prebuilt_clean_table(spark, sf001, tmp_path):
+    from clusterscope.plans import records
+    from clusterscope.plans.common import CLEAN_TABLE_SETTING
+
+    clean_path, bad_path = str(tmp_path / "clean"), str(tmp_path / "bad")
+    records.write_clean_tables(spark, sf001, clean_path, bad_path)
+    expected = sorted(tuple(r) for r in saved_model.cluster_label_counts(spark, sf001).collect())
+    spark.conf.set(CLEAN_TABLE_SETTING, clean_path)
+    try:
+        got = sorted(tuple(r) for r in saved_model.cluster_label_counts(spark, sf001).collect())
+    finally:
+        spark.conf.unset(CLEAN_TABLE_SETTING)
+    assert got == expected
+    total = duckdb_frame(sf001, "SELECT count(DISTINCT conn_id) AS n FROM conn_records")["n"][0]
+    assert spark.read.parquet(clean_path).count() + spark.read.parquet(bad_path).count() == total
