@@ -216,3 +216,18 @@ def test_jobs_read_a_prebuilt_clean_table(spark, sf001, tmp_path):
     assert got == expected
     total = duckdb_frame(sf001, "SELECT count(DISTINCT conn_id) AS n FROM conn_records")["n"][0]
     assert spark.read.parquet(clean_path).count() + spark.read.parquet(bad_path).count() == total
+
+
+def test_upsert_is_independent_of_batches_and_repeats(spark, sf001):
+    from clusterscope.operators.records import merge_latest
+
+    rows = spark.read.parquet(f"{sf001}/conn_records.parquet")
+    parts = rows.randomSplit([1.0, 1.0, 1.0], seed=11)
+    target = None
+    for part in [parts[2], parts[0], parts[2], parts[1]]:
+        target = merge_latest(target, part)
+    whole = merge_latest(None, rows)
+    key = ["conn_id", "ingest_ts"]
+    a = sorted((r["conn_id"], r["ingest_ts"]) for r in target.select(*key).collect())
+    b = sorted((r["conn_id"], r["ingest_ts"]) for r in whole.select(*key).collect())
+    assert a == b and len(a) == rows.select("conn_id").distinct().count()
