@@ -21,35 +21,31 @@ BROADCAST_ROWS = 200_000
 # Placeholders are control characters that mark the value behind them.
 NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
 UNITS = ("mm|cm|dm|m|km|in|ft|yd|mi|miles?|met(?:er|re)s?|kg|g|mg|t|lbs?|oz|l|ml|s|sec(?:ond)?s?|min(?:ute)?s?|h|hours?|days?|weeks?|"
-         "months?|years?|kmh|mph|hz|w|kw|v|a|j|kj|cal|kcal|n|pa|°c|°f|c|f|k|%|percent|dollars?|cents?|euros?|usd|eur|gbp")
-NUMBER_PATTERN = r"(?<![\p{L}\p{N}])(\p{N}+(?:[.,]\p{N}+)*)"
-UNIT_PATTERN = rf"({NUMBER}[\p{{N}}.,]+ +)({UNITS})(?![\p{{L}}\p{{N}}])"
+         "months?|years?|kmh|mph|hz|w|kw|v|a|j|kj|cal|kcal|n|pa|c|f|k|percent|dollars?|cents?|euros?|usd|eur|gbp")
+NUMBER_PATTERN = r"([0-9](?<![\p{L}0-9][0-9])[0-9]*)"
+UNIT_PATTERN = rf"({NUMBER}[0-9]* +)({UNITS})(?![\p{{L}}\p{{N}}])"
 # A capitalised word that does not begin a sentence.
 NAME_PATTERN = r"(\p{Lu}(?<=[\p{L}\p{N},;] \p{Lu})\p{L}*)"
-SEPARATOR = rf"(?:[^\p{{L}}\p{{N}}{NUMBER}-{UNIT}%°.,]|[.,](?!\p{{N}}))+"
+SEPARATOR = r"[\s!-/:-@\[-`{-~]+"  # white space and ASCII punctuation
 
 
-def marked_text(text: Column) -> Column:
-    """A text in lower case with a placeholder before every number, unit and name."""
-    named = F.regexp_replace(F.coalesce(text, F.lit("")), NAME_PATTERN, f"{NAME}$1")
-    numbered = F.regexp_replace(F.regexp_replace(named, NUMBER_PATTERN, f"{NUMBER}$1 "), f"(?i){UNIT_PATTERN}", f"$1{UNIT}$2")
-    return F.lower(F.when(named.rlike(r"\p{N}"), numbered).otherwise(named))
+def template_words(text: Column, values: str = "") -> Column:
+    """The words of a text in lower case, with placeholders for numbers, units and names.
 
-
-def words(marked: Column) -> Column:
+    With ``values="$1"`` every placeholder is followed by the value it stands for.
+    """
+    unit = values.replace("1", "2")
+    named = F.regexp_replace(F.coalesce(text, F.lit("")), NAME_PATTERN, f"{NAME}{values}")
+    numbered = F.regexp_replace(named, NUMBER_PATTERN, f"{NUMBER}{values} ")
+    marked = F.lower(F.regexp_replace(numbered, f"(?i){UNIT_PATTERN}", f"$1{UNIT}{unit}"))
     return F.filter(F.split(marked, SEPARATOR), lambda w: w != "")
 
 
-def template(marked: Column) -> Column:
-    """The words of a marked text, with nothing behind the placeholders."""
-    return words(F.regexp_replace(marked, rf"([{NUMBER}-{UNIT}])[\p{{L}}\p{{N}}%°.,]*", "$1 "))
-
-
-def windows(template_words: Column, stride: int) -> Column:
+def windows(words: Column, stride: int) -> Column:
     """{pos, hash} of a window of words at every ``stride``-th position."""
-    last = F.size(template_words) - WINDOW
+    last = F.size(words) - WINDOW
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last, F.lit(stride)), lambda i: F.struct(
-        i.alias("pos"), F.xxhash64(F.slice(template_words, i + 1, F.lit(WINDOW))).alias("hash"))))
+        i.alias("pos"), F.xxhash64(F.slice(words, i + 1, F.lit(WINDOW))).alias("hash"))))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
@@ -61,26 +57,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) ->
     found; null, empty and shorter texts match nothing.  Repeated rows give one
     result; ``text_hash`` (xxhash64 of the text) tells rows with one doc_id apart.
     """
-    items = (benchmark.filter("item_id is not null").dropDuplicates(["item_id", "text"])
-             .select("item_id", marked_text(F.col("text")).alias("marked")))
-    item_windows = (items.withColumn("template", template(F.col("marked")))
+    items = benchmark.filter("item_id is not null").dropDuplicates(["item_id", "text"]).select("item_id", "text")
+    item_windows = (items.withColumn("template", template_words(F.col("text")))
                     .select("item_id", F.size("template").alias("n_words"), F.inline(windows(F.col("template"), 1)))
                     .withColumnRenamed("pos", "item_pos"))
     if item_windows.count() <= BROADCAST_ROWS:  # a few megabytes; more are joined by a shuffle
         item_windows = F.broadcast(item_windows)
     key = ["doc_id", "text_hash"]
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    doc_windows = texts.select(*key, F.inline(windows(template(marked_text(F.col("text"))), STRIDE)))
+    doc_windows = (texts.withColumn("template", template_words(F.col("text")))
+                   .select(*key, F.inline(windows(F.col("template"), STRIDE))))
     matches = materialize(doc_windows.join(item_windows, "hash").select(*key, "item_id", "n_words", "pos", "item_pos"),
                           "template-matches")
     found = (matches.groupBy(*key, "item_id").agg(F.countDistinct("pos").alias("n"), F.max("n_words").alias("n_words"))
              .withColumn("share", F.least(F.lit(1.0), (F.col("n") * STRIDE + WINDOW - STRIDE) / F.col("n_words")))
              .filter(F.col("share") >= share).select(*key, "item_id", "share"))
 
-    with_slots = items.filter(F.col("marked").rlike(f"[{NUMBER}-{UNIT}]")).select("item_id", words(F.col("marked")).alias("item_words"))
+    with_slots = (items.select("item_id", template_words(F.col("text"), "$1").alias("item_words"))
+                  .filter(F.exists("item_words", lambda w: w < "\x04")))
     open_windows = materialize(matches.join(found, [*key, "item_id"], "left_semi").join(with_slots, "item_id"), "template-slots")
     both = open_windows.join(texts, (open_windows.doc_id.eqNullSafe(texts.doc_id)) & (open_windows.text_hash == texts.text_hash)).select(
-        open_windows["*"], words(marked_text(texts.text)).alias("doc_words"))
+        open_windows["*"], template_words(texts.text, "$1").alias("doc_words"))
     pairs = F.filter(F.arrays_zip(F.slice("item_words", F.col("item_pos") + 1, F.lit(WINDOW)).alias("a"),
                                   F.slice("doc_words", F.col("pos") + 1, F.lit(WINDOW)).alias("b")),
                      lambda p: p["a"] < "\x04")

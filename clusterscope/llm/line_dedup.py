@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_LINK_WORDS = 5
-MIN_BLOCK_WORDS = 30
+MIN_BLOCK_WORDS = 40
 
 
 def patience_blocks(earlier: Sequence[int], later: Sequence[int]) -> list[tuple[int, int]]:
@@ -65,10 +65,10 @@ def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> D
     texts = (docs.filter("text is not null").select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"), "text")
              .select("key", F.transform(lines, lambda x: F.xxhash64(x)).alias("hashes"),
                      F.transform(lines, lambda x: F.size(F.split(F.trim(x), " +"))).alias("words")))
-    each = texts.select("key", F.explode(F.arrays_zip("hashes", "words")).alias("line")).filter(F.col("line.words") >= MIN_LINK_WORDS)
-    firsts = (each.groupBy(F.col("line.hashes").alias("line")).agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    each = texts.select("key", F.inline(F.arrays_zip("hashes", "words")).alias("line", "n_words")).filter(F.col("n_words") >= MIN_LINK_WORDS)
+    firsts = (each.groupBy("line").agg(F.min("key").alias("first"), F.max("key").alias("last"))
               .filter("first < last").select("line", "first"))
-    pairs = (each.join(firsts, F.col("line.hashes") == firsts.line).filter("first < key").select("key", "first").distinct())
+    pairs = (each.join(firsts, "line").filter("first < key").select("key", "first").distinct())
     one = texts.groupBy("key").agg(F.first("hashes").alias("hashes"), F.first("words").alias("words"))
     aligned = (pairs.join(one, "key").join(one.select(F.col("key").alias("first"), F.col("hashes").alias("earlier")), "first")
                .select("key", "hashes", "words", "earlier"))

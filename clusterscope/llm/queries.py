@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterscope.llm import decontaminate, fingerprints, language, line_dedup, packing, secret_scan, sharding, toxicity
+from clusterscope.llm import decontaminate, fingerprints, language, line_dedup, near_dedup, packing, secret_scan, sharding, toxicity
 from clusterscope.llm.text import held_out
 from clusterscope.sources.tables import read_table
 
@@ -79,3 +79,8 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages that earlier documents hold."""
     return line_dedup.dedup_lines(read_table(spark, base_dir, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document, and whether it is the one to keep."""
+    return near_dedup.near_duplicates(read_table(spark, base_dir, "documents"))

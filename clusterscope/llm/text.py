@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 SLICE_BYTES = 1 << 21
 RADIX = 0x9E3779B97F4A7C15
@@ -115,7 +115,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def with_fields(schema: StructType, fields: dict[str, str]) -> StructType:
+def with_fields(schema: StructType, fields: dict[str, str | DataType]) -> StructType:
     """A schema with further fields at its end."""
     wider = StructType(list(schema.fields))
     for name, kind in fields.items():
