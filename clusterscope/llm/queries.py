@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterscope.llm import decontaminate, fingerprints, language, line_dedup, near_dedup, packing, secret_scan, sharding, toxicity
+from clusterscope.llm import decontaminate, fingerprints, language, line_dedup, near_dedup, packing, secret_scan, sharding, suffix_dedup, toxicity
 from clusterscope.llm.text import held_out
 from clusterscope.sources.tables import read_table
 
@@ -84,3 +84,11 @@ def texts_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The class of near-duplicates of every document, and whether it is the one to keep."""
     return near_dedup.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def texts_without_repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the 100-byte strings that also start earlier, as counts and a checksum."""
+    cleaned = suffix_dedup.remove_repeats(read_table(spark, base_dir, "documents"))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return cleaned.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"))
