@@ -54,7 +54,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) ->
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  ``share`` is
     the least part of an item's words that must recur.  Any run of
     WINDOW + STRIDE - 1 words that a document has in common with an item is
-    found; null, empty and shorter texts match nothing.  Repeated rows give one
+    found, and values are compared in the windows that match; null, empty and shorter texts match nothing.  Repeated rows give one
     result; ``text_hash`` (xxhash64 of the text) tells rows with one doc_id apart.
     """
     items = benchmark.filter("item_id is not null").dropDuplicates(["item_id", "text"]).select("item_id", "text")

@@ -131,7 +131,8 @@ def near_duplicates(docs: DataFrame, columns: Sequence[str] = ("doc_id",), simil
     """``columns`` of every row of ``docs`` (doc_id, text, ...) with ``class_id`` and ``kept``.
 
     Documents in one class are linked by chains of pairs with at least the
-    given similarity.  ``class_id`` is the least doc_id of the class; ``kept`` is
+    given similarity.  ``class_id`` is the least doc_id of the class (an id that
+    several texts have may name several classes); ``kept`` is
     true for exactly one row of each class, the first by doc_id.  Equal texts
     (by a 64-bit hash) are always in one class, and so are null and empty texts.
     Input columns named class_id or kept are replaced.

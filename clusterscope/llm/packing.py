@@ -21,6 +21,8 @@ from tokenizers import Tokenizer
 MAX_LENGTH = 4096
 END_ID = 2
 CACHE_WORDS = 1_500_000
+DIVIDER = "\x01"  # a single token that hardly occurs in texts
+MARKS = (".", ",")
 # Characters that Python and Arrow take for white space but the tokenizer's patterns do not.
 SEPARATORS = "[\x1c-\x1f]"
 
@@ -35,22 +37,36 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.divider_id, = self.tokenizer.encode(DIVIDER, add_special_tokens=False).ids
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def learn(self, words: list[str]) -> None:
-        """Tokenise words that are not known yet, a thousand in one call."""
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > CACHE_WORDS:
-            self.known, new = {}, words
-        for i in range(0, len(new), 1000):
-            part = new[i:i + 1000]
-            encoding = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+        """Tokenise words, a thousand in one call, kept apart by a word of their own."""
+        for i in range(0, len(words), 1000):
+            part = words[i:i + 1000]
+            plain = [w for w in part if DIVIDER not in w]
+            encoding, = self.tokenizer.encode_batch_fast([f" {DIVIDER} ".join([*plain, ""])], add_special_tokens=False)
             ids = np.array(encoding.ids, "<u4")
-            cuts = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(part) + 1)) * 4
+            ends = np.flatnonzero(ids == self.divider_id)
             packed = ids.tobytes()
-            self.known.update(zip(part, (packed[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()))))
+            self.known.update(zip(plain, (packed[4 * a:4 * b] for a, b in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist()))))
+            self.known.update((w, self.ids(w).tobytes()) for w in part if DIVIDER in w)
+
+    def lookup(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words, packed."""
+        known = self.known
+        new = [w for w in words if w not in known]
+        if len(known) + len(new) > CACHE_WORDS:
+            known.clear()
+            new = words
+        # The mark after a word is a token of its own, so "word." follows from "word" and ".".
+        marked = [w for w in new if w[-1:] in MARKS and w[:-1].isalpha()]
+        stems = dict.fromkeys([*MARKS, *(w[:-1] for w in marked), *set(new).difference(marked)])
+        self.learn([w for w in stems if w not in known])
+        known.update((w, known[w[:-1]] + known[w[-1]]) for w in marked)
+        return [known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of every text; a null text has none."""
@@ -59,8 +75,7 @@ class WordTokenizer:
         lists = pc.utf8_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        self.learn(distinct)
-        known = [self.known[w] for w in distinct]
+        known = self.lookup(distinct)
         lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
         ids = np.frombuffer(b"".join(known), "<u4")
         starts = np.concatenate([[0], np.cumsum(lengths)])[:-1]
@@ -106,8 +121,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_length: int = MAX_L
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
+            for first in range(0, batch.num_rows, 4000):
+                part = batch.slice(first, 4000)
                 out = []
                 for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1))):
                     packed, start, total = ids.astype("<u4").tobytes() + end_id.to_bytes(4, "little"), 0, len(ids) + 1

@@ -19,7 +19,7 @@ from clusterscope.llm.text import mix, slices, utf8_buffers, with_fields, word_h
 
 BITS = 18
 MAX_TRAINING_ROWS = 20_000
-SETTINGS = ftrl.FtrlSettings(alpha=0.3, beta=1.0, l1=2.0, l2=0.1, epochs=4)
+SETTINGS = ftrl.FtrlSettings(alpha=1.0, beta=1.0, l1=10.0, l2=0.1, epochs=4)
 
 
 def gram_features(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
