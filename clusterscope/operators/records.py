@@ -143,7 +143,7 @@ def duplicate_report(records: DataFrame) -> DataFrame:
 
     ``same_payload`` compares every column except ``ingest_ts``: each row gets
     a fingerprint of its payload in which null and NaN are spelled out, so two
-    nulls agree and NaN agrees with NaN.  Aggregation runs in two levels,
+    nulls agree, NaN agrees with NaN and 0.0 with -0.0.  Aggregation runs in two levels,
     (conn_id, ingest_ts) then conn_id, so exact copies of a hot id collapse
     map-side before any shuffle.
     """
@@ -154,7 +154,7 @@ def duplicate_report(records: DataFrame) -> DataFrame:
             continue
         col = F.col(c)
         if dtypes[c] in ("double", "float"):
-            col = F.when(F.isnan(col), F.lit("NaN")).otherwise(col.cast("string"))
+            col = F.when(F.isnan(col), F.lit("NaN")).otherwise((col + F.lit(0.0)).cast("string"))
         normalised.append(F.coalesce(col.cast("string"), F.lit("\u0000null")))
     per_delivery = (
         records.withColumn("_payload", F.xxhash64(*normalised))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clusterscope.operators.records import clean_records, first_deliveries
 from clusterscope.schema import NUMERIC_COLUMNS
@@ -11,9 +10,8 @@ from clusterscope.sources.tables import read_table
 
 DEFAULT_MODEL = "raw38_k8"
 
-# Session setting naming a clean-record table already written by
-# ``records.write_clean_tables``; when set, jobs read it instead of
-# de-duplicating and validating ``conn_records`` again.
+# Session setting, followed by a dot and a folder of tables, that names the
+# clean-record table written for that folder by ``records.write_clean_tables``.
 CLEAN_TABLE_SETTING = "clusterscope.cleanRecordsPath"
 
 
@@ -24,11 +22,12 @@ def read_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     """Clean records, projected to ``columns`` (all record columns when none are named).
 
-    With the session setting ``clusterscope.cleanRecordsPath`` pointing at a
-    clean table written once by ``records.write_clean_tables``, the table is
+    If the session setting ``clusterscope.cleanRecordsPath.<base_dir>`` names a
+    clean table written once by ``records.write_clean_tables``, that table is
     read (with column pruning) instead of repeating the de-duplicating shuffle.
+    Other folders are not affected.
     """
-    prebuilt = spark.conf.get(CLEAN_TABLE_SETTING, None)
+    prebuilt = spark.conf.get(f"{CLEAN_TABLE_SETTING}.{base_dir}", None)
     df = spark.read.parquet(prebuilt) if prebuilt else clean_records(read_records(spark, base_dir))
     return df.select(*columns) if columns else df
 
@@ -71,7 +70,3 @@ assigned AS (
     SELECT conn_id, cluster, sqrt(d2) AS distance, d2 FROM pairs
     QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY d2, cluster) = 1
 )"""
-
-
-def numeric_columns_frame() -> list:
-    return [F.col(c) for c in NUMERIC_COLUMNS]

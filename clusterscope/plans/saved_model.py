@@ -60,7 +60,9 @@ def centroid_distance(spark: SparkSession, base_dir: str, model_id: str = DEFAUL
 def distance_preview(spark: SparkSession, base_dir: str, model_id: str = DEFAULT_MODEL,
                      n: int = 10) -> DataFrame:
     """The first ``n`` clean records in conn_id order with their distance (not the largest)."""
-    return centroid_distance(spark, base_dir, model_id).orderBy("conn_id").limit(n)
+    first = clean(spark, base_dir, "conn_id", *NUMERIC_COLUMNS).orderBy("conn_id").limit(n)
+    assigned = assign_to_centroids(first, saved_model(spark, base_dir, model_id), feature_columns=NUMERIC_COLUMNS)
+    return assigned.select("conn_id", "cluster", "distance").orderBy("conn_id")
 
 
 def cluster_label_counts(spark: SparkSession, base_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:

@@ -3,8 +3,8 @@
 Two ways to follow a landing area:
 
 * ``start_feed_files``: a Structured Streaming query over the landed files;
-  every (file_name, line_no) is kept once (a re-landed file adds nothing),
-  lines are validated and written to ``records`` and ``quarantine``.
+  each micro-batch is loaded like a scheduled run, so a file that lands again
+  under a name already loaded adds nothing, whatever it holds.
 * ``load_new_files``: a batch run to repeat on a schedule.  It loads only
   files whose name is not yet in the ledger, writes their rows under a fresh
   run folder, and records the file names in the ledger last.  A run stopped
@@ -21,25 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clusterscope.sources import feed
-from clusterscope.streaming.sources import feed_line_stream, start_batches, write_batch
+from clusterscope.streaming.sources import feed_line_stream, start_batches
 
 
 def start_feed_files(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
                      max_files_per_trigger: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
-    """Stream landed feed files into typed ``records`` and a ``quarantine`` of bad lines."""
-    lines = feed_line_stream(spark, landing_dir, max_files_per_trigger)
-    classified = feed.classify_lines(lines.dropDuplicates(["file_name", "line_no"]))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(feed.good_records(batch), f"{out_dir}/records", batch_id)
-            write_batch(feed.quarantined_lines(batch), f"{out_dir}/quarantine", batch_id)
-        finally:
-            batch.unpersist()
+    """Stream landed feed files into typed ``records`` and a ``quarantine`` of bad lines.
 
-    return start_batches(classified, handle, checkpoint, available_now=available_now)
+    Every micro-batch is a run of ``load_new_files``; read the result with ``loaded``.
+    """
+    lines = feed_line_stream(spark, landing_dir, max_files_per_trigger)
+    return start_batches(lines, lambda batch, i: load_new_files(batch.sparkSession, batch, out_dir, f"batch-{i}"),
+                         checkpoint, available_now=available_now)
 
 
 def _ledger(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -62,6 +56,8 @@ def load_new_files(spark: SparkSession, lines: DataFrame, out_dir: str,
     run_id = run_id or uuid.uuid4().hex
     ledger = _ledger(spark, out_dir)
     if ledger is not None:
+        if not ledger.filter(F.col("run").cast("string") == run_id).isEmpty():
+            return run_id  # a replay of a run that is complete
         lines = lines.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
     classified = feed.classify_lines(feed.distinct_lines(lines)).persist()
     try:
@@ -71,7 +67,7 @@ def load_new_files(spark: SparkSession, lines: DataFrame, out_dir: str,
         feed.good_records(classified).write.mode("overwrite").parquet(f"{out_dir}/records/run={run_id}")
         feed.quarantined_lines(classified).write.mode("overwrite").parquet(
             f"{out_dir}/quarantine/run={run_id}")
-        files.write.mode("overwrite").parquet(f"{out_dir}/ledger/run={run_id}")
+        files.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/ledger/run={run_id}")
     finally:
         classified.unpersist()
     return run_id

@@ -45,8 +45,16 @@ def feed_line_stream(spark: SparkSession, landing_dir: str,
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder of ``table`` (replays overwrite it)."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+    """Write one micro-batch's rows to its own folder of ``table``.
+
+    A folder that is complete stays as it is, so a replayed batch gives no new
+    files to jobs that follow the table as a stream.
+    """
+    folder = f"{table.rstrip('/')}/batch_id={batch_id}"
+    spark = df.sparkSession
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    if not done.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(done):
+        df.write.mode("overwrite").parquet(folder)
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType | str) -> DataFrame:

@@ -159,8 +159,11 @@ def test_restarts_recover_separated_groups_and_keep_the_best(spark):
     found = sorted(tuple(np.round(c)) for c in parallel.centroids.vectors)
     assert found == sorted(tuple(c) for c in centres.round())
     assert parallel.evaluation.entropy() == pytest.approx(0.0, abs=1e-12)
-    on_sample = {r["k"]: r for r in restarts.fit_restarts_on_sample(df, [3], runs=5, seed=1)}
-    assert on_sample[3]["cost"] == pytest.approx(parallel.cost, rel=1e-9)
+    x = np.array([r[1] for r in rows])
+    nearest = np.sqrt(((x[:, None] - np.array(parallel.centroids.vectors)[None]) ** 2).sum(axis=2)).min(axis=1)
+    every = [restarts.fit_restarts(df, [3], runs=1, seed=1 + r)[3].cost for r in range(5)]
+    assert parallel.cost == pytest.approx(min(every), rel=1e-9)
+    assert kmeans.k_sweep(df, [3], 5, 1)[0][2] == pytest.approx(nearest.mean(), rel=1e-6)
 
 
 def test_mllib_best_of_n_assigns_rows_to_nearest_centroid(spark, sf001):
@@ -208,11 +211,15 @@ def test_jobs_read_a_prebuilt_clean_table(spark, sf001, tmp_path):
     clean_path, bad_path = str(tmp_path / "clean"), str(tmp_path / "bad")
     records.write_clean_tables(spark, sf001, clean_path, bad_path)
     expected = sorted(tuple(r) for r in saved_model.cluster_label_counts(spark, sf001).collect())
-    spark.conf.set(CLEAN_TABLE_SETTING, clean_path)
+    setting = f"{CLEAN_TABLE_SETTING}.{sf001}"
+    other = str(sf001).replace("sf0.01", "sf0.001")
+    untouched = saved_model.cluster_label_counts(spark, other).collect()
+    spark.conf.set(setting, clean_path)
     try:
         got = sorted(tuple(r) for r in saved_model.cluster_label_counts(spark, sf001).collect())
+        assert saved_model.cluster_label_counts(spark, other).collect() == untouched
     finally:
-        spark.conf.unset(CLEAN_TABLE_SETTING)
+        spark.conf.unset(setting)
     assert got == expected
     total = duckdb_frame(sf001, "SELECT count(DISTINCT conn_id) AS n FROM conn_records")["n"][0]
     assert spark.read.parquet(clean_path).count() + spark.read.parquet(bad_path).count() == total

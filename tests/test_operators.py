@@ -182,3 +182,27 @@ def test_fraction_sample_stays_within_bounds(spark):
     n = sample_fraction(df, 0.05, 7, [F.col("id")]).count()
     expected, sd = 1000, math.sqrt(20000 * 0.05 * 0.95)
     assert abs(n - expected) <= 5 * sd
+
+
+def test_numbers_must_be_finite_and_end_with_the_field(spark):
+    """The lines are made up; each damages the first field."""
+    from clusterscope.sources import export, feed
+
+    rest = ",".join(["tcp", "http", "SF", *["0"] * 37, "normal."])
+    firsts = {1: "0", 2: "1e999", 3: "0\r", 4: "inf"}
+    lines = spark.createDataFrame([(i, f"{v},{rest}") for i, v in firsts.items()], "line_no long, line string")
+    reasons = {r.line_no: r.reason for r in feed.classify_lines(lines).collect()}
+    assert reasons == {1: None, 2: "not_finite", 3: "not_numeric", 4: "not_finite"}
+    values = ",".join(["0.5"] * 38)
+    exported = spark.createDataFrame([(1, f"3,{values}"), (2, f"1e12,{values}"), (3, f"3,{values}\r"), (4, f"3,{values[:-3]}1e999")],
+                                     "line_no long, line string")
+    assert [r.line_no for r in export.parsed_rows(exported).collect()] == [1]
+    assert sorted(r.line_no for r in export.rejected_rows(exported).collect()) == [2, 3, 4]
+
+
+def test_signed_zeros_are_one_payload(spark):
+    from clusterscope.operators.records import duplicate_report
+
+    rows = spark.createDataFrame([(1, 0.0, 1), (1, -0.0, 2)], "conn_id long, x double, t int")
+    rows = rows.selectExpr("conn_id", "x", "timestamp_seconds(t) AS ingest_ts")
+    assert duplicate_report(rows).first().same_payload

@@ -92,10 +92,20 @@ def test_feed_file_stream_ignores_relanded_files(spark, tmp_path):
         .write.parquet(f"{landing}/f1")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     sfeed.start_feed_files(spark, f"{landing}/*", out, ck).awaitTermination()
-    spark.createDataFrame(rows, "file_name string, line_no long, line string").coalesce(1) \
+    spark.createDataFrame([*rows, ("a.csv", 3, GOOD)], "file_name string, line_no long, line string").coalesce(1) \
         .write.parquet(f"{landing}/f2")
     sfeed.start_feed_files(spark, f"{landing}/*", out, ck).awaitTermination()
-    assert spark.read.parquet(f"{out}/records").count() == 2
+    assert sfeed.loaded(spark, out).count() == 2
+
+
+def test_a_replayed_batch_leaves_its_folder_alone(spark, tmp_path):
+    from clusterscope.streaming.sources import write_batch
+
+    table = str(tmp_path / "table")
+    write_batch(spark.range(5), table, 0)
+    before = sorted(p.name for p in (tmp_path / "table" / "batch_id=0").iterdir())
+    write_batch(spark.range(5), table, 0)
+    assert sorted(p.name for p in (tmp_path / "table" / "batch_id=0").iterdir()) == before
 
 
 @pytest.mark.parametrize("label,attack", [("normal.", False), ("normal", False), ("smurf.", True),
