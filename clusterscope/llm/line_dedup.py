@@ -1,9 +1,11 @@
 """Removal of passages that earlier documents already hold, by pairwise alignment of lines.
 
-Every line leads from a document to the first document that holds it, so a
-line shared by a million documents gives a million pairs, not their square.
-Each pair is aligned with a patience diff, and aligned blocks with enough
-words are deleted from the later document.
+Single lines are often common, so documents meet through runs of lines that are
+just long enough to count as a passage.  Every run leads to the first document
+that holds it: a passage shared by a million documents gives a million pairs,
+not their square, and the first holder of each repeated passage is always
+among them.  Each pair is aligned with a patience diff, and aligned blocks with
+enough words are deleted from the later document.
 """
 
 from __future__ import annotations
@@ -12,12 +14,17 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_LINK_WORDS = 5
+from clusterscope.llm.text import materialize, span_hashes
+
 MIN_BLOCK_WORDS = 40
+# After a line break, and after a sentence of some length.
+LINE_END = r"(?<=\n)|(?<=[^.!?\n]{20}[.!?] )"
+BLOCKS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def patience_blocks(earlier: Sequence[int], later: Sequence[int]) -> list[tuple[int, int]]:
@@ -56,20 +63,42 @@ def patience_blocks(earlier: Sequence[int], later: Sequence[int]) -> list[tuple[
     return blocks
 
 
+def lines_of(text: Column) -> Column:
+    """The lines of a text, also broken after every sentence; joined they give the text again."""
+    return F.split(text, LINE_END)
+
+
+def line_runs(hashes: pa.ListArray, words: pa.ListArray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, hash) of the shortest run of at least ``min_words`` words that begins at each line."""
+    sizes = hashes.value_lengths().to_numpy(zero_copy_only=False)
+    ends = np.repeat(np.cumsum(sizes), sizes)  # where the text of each line ends
+    codes = hashes.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    total = np.concatenate([[0], np.cumsum(words.flatten().to_numpy(zero_copy_only=False), dtype=np.int64)])
+    stops = np.searchsorted(total, total[:-1] + min_words)
+    whole = np.flatnonzero(stops <= ends)
+    return np.repeat(np.arange(len(sizes)), sizes)[whole], span_hashes(codes, whole, stops[whole]).view(np.int64)
+
+
 def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
-    """(key, lines): for each document, by position, the lines that an earlier document already holds.
+    """(key, blocks): for each document, the ranges {start, end} of lines that an earlier document already holds.
 
     ``docs`` has doc_id and text.  ``key`` is {doc_id, hash of the text}.
     """
-    lines = F.split("text", "\n")
-    texts = (docs.filter("text is not null").select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"), "text")
-             .select("key", F.transform(lines, lambda x: F.xxhash64(x)).alias("hashes"),
-                     F.transform(lines, lambda x: F.size(F.split(F.trim(x), " +"))).alias("words")))
-    each = texts.select("key", F.inline(F.arrays_zip("hashes", "words")).alias("line", "n_words")).filter(F.col("n_words") >= MIN_LINK_WORDS)
-    firsts = (each.groupBy("line").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-              .filter("first < last").select("line", "first"))
-    pairs = (each.join(firsts, "line").filter("first < key").select("key", "first").distinct())
-    one = texts.groupBy("key").agg(F.first("hashes").alias("hashes"), F.first("words").alias("words"))
+    texts = (docs.filter("text is not null").select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"), lines_of(F.col("text")).alias("lines"))
+             .select("key", F.transform("lines", lambda x: F.xxhash64(F.rtrim(F.translate(x, "\r\n", "")))).alias("hashes"),
+                     F.transform("lines", lambda x: F.size(F.split(F.trim(x), " +"))).alias("words")))
+    one = materialize(texts.groupBy("key").agg(F.first("hashes").alias("hashes"), F.first("words").alias("words")), "line-hashes")
+    key_type = one.schema["key"].dataType.simpleString()
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, run = line_runs(batch.column("hashes"), batch.column("words"), min_block_words)
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(row)), pa.array(run)], ["key", "run"])
+
+    each = one.mapInArrow(runs, f"key {key_type}, run long")
+    firsts = (each.groupBy("run").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+              .filter("first < last").select("run", "first"))
+    pairs = each.join(firsts, "run").filter("first < key").select("key", "first").distinct()
     aligned = (pairs.join(one, "key").join(one.select(F.col("key").alias("first"), F.col("hashes").alias("earlier")), "first")
                .select("key", "hashes", "words", "earlier"))
 
@@ -77,28 +106,27 @@ def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> D
         for batch in batches:
             found = []
             for later, words, earlier in zip(*(batch.column(c).to_pylist() for c in ("hashes", "words", "earlier"))):
-                found.append([i for a, b in patience_blocks(earlier, later) if sum(words[a:b]) >= min_block_words
-                              for i in range(a, b)])
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, pa.list_(pa.int32()))], ["key", "lines"])
+                found.append([{"start": a, "end": b} for a, b in patience_blocks(earlier, later) if sum(words[a:b]) >= min_block_words])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, BLOCKS)], ["key", "blocks"])
 
-    schema = f"key {aligned.schema['key'].dataType.simpleString()}, lines array<int>"
-    return (aligned.mapInArrow(align, schema).select("key", F.explode("lines").alias("line"))
-            .groupBy("key").agg(F.collect_set("line").alias("lines")))
+    return (aligned.mapInArrow(align, f"key {key_type}, blocks array<struct<start: int, end: int>>").select("key", F.explode("blocks").alias("block"))
+            .groupBy("key").agg(F.collect_set("block").alias("blocks")))
 
 
 def dedup_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """``docs`` without the passages that earlier documents hold, plus ``removed_lines``.
 
     Documents are ordered by doc_id (then by a hash of the text).  A passage is
-    a block of whole lines with at least ``min_block_words`` words.  The text of
-    a full copy becomes empty; a null text stays null; rows that repeat one
-    doc_id and text are treated alike.  A column removed_lines is replaced.
+    a block of whole lines or sentences with at least ``min_block_words`` words.
+    The text of a full copy becomes empty; a null text stays null; rows that
+    repeat one doc_id and text are treated alike.  A column removed_lines is replaced.
     """
     docs = docs.drop("removed_lines")
     removed = repeated_lines(docs, min_block_words)
-    kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("lines", i))
+    kept = F.filter(lines_of(F.col("text")), lambda x, i: ~F.exists("blocks", lambda b: (b["start"] <= i) & (i < b["end"])))
     own = F.struct("doc_id", F.xxhash64("text").alias("hash"))
     return (docs.withColumn("__key__", own).join(removed.withColumnRenamed("key", "__key__"), "__key__", "left")
-            .withColumn("text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-            .withColumn("removed_lines", F.coalesce(F.size("lines"), F.lit(0)))
+            .withColumn("__kept__", F.when(F.col("blocks").isNotNull(), kept))
+            .withColumn("removed_lines", F.when(F.col("blocks").isNull(), 0).otherwise(F.size(lines_of(F.col("text"))) - F.size("__kept__")))
+            .withColumn("text", F.when(F.col("blocks").isNull(), F.col("text")).otherwise(F.array_join("__kept__", "")))
             .select(*docs.columns, "removed_lines"))

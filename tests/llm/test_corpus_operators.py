@@ -205,6 +205,18 @@ def test_passages_of_earlier_documents_go(docs, empty):
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def test_passages_inside_lines_go_even_if_their_lines_began_elsewhere(spark):
+    def sentence(n):
+        return " ".join(f"Word{n}x{i}" for i in range(14)) + ". "
+
+    passage = "".join(sentence(n) for n in range(4))
+    rows = [(1, sentence(0) + "alone"), (2, sentence(1) + sentence(2)), (3, "Own begin of three.\n" + passage + "own end"),
+            (4, sentence(90) + passage + sentence(91)), (5, sentence(92) + sentence(3))]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[4] == (sentence(90) + sentence(91), 4)
+    assert all(got[i] == (text, 0) for i, text in rows if i != 4)
+
+
 def test_patience_blocks():
     assert line_dedup.patience_blocks([1, 2, 3, 4, 5], [9, 2, 3, 4, 8]) == [(1, 4)]
     assert line_dedup.patience_blocks([1, 1, 2, 1], [1, 1, 2, 1]) == [(0, 4)]
