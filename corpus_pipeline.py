@@ -28,7 +28,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without the passages of earlier ones; documents of which nothing is left go."""
-    cleaned = line_dedup.dedup_lines(docs).filter((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    cleaned = line_dedup.dedup_lines(docs).filter((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")))
     return cleaned.select(*docs.columns)
