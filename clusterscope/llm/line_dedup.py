@@ -16,14 +16,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clusterscope.llm.text import materialize, span_hashes
+from clusterscope.llm.text import EXACT_CODES, materialize, slices, span_hashes, utf8_buffers, with_fields
 
 MIN_BLOCK_WORDS = 40
-# After a line break, and after a sentence of some length.
-LINE_END = r"(?<=\n)|(?<=[^.!?\n]{20}[.!?] )"
+LEAST_SENTENCE_BYTES = 20
+STOPS = np.isin(np.arange(256), list(b".!?\n"))
 BLOCKS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -63,9 +64,36 @@ def patience_blocks(earlier: Sequence[int], later: Sequence[int]) -> list[tuple[
     return blocks
 
 
-def lines_of(text: Column) -> Column:
-    """The lines of a text, also broken after every sentence; joined they give the text again."""
-    return F.split(text, LINE_END)
+def line_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the lines of all texts end; a line also ends after a sentence that is not very short.
+
+    ``offsets`` starts at the first byte of ``data`` and holds the end of every text.
+    """
+    stops = np.flatnonzero(STOPS[data])
+    before = np.maximum(np.concatenate([[-1], stops[:-1]])[:len(stops)], offsets[np.searchsorted(offsets, stops, "right") - 1] - 1)
+    spaced = np.append(data, 0)[stops + 1] == 32
+    long = (stops - before > LEAST_SENTENCE_BYTES) & spaced & ~np.isin(stops + 1, offsets)
+    return np.unique(np.concatenate([stops[data[stops] == 10] + 1, stops[long] + 2, offsets[1:][np.diff(offsets) > 0]]))
+
+
+def text_lines(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Lists of the hash (without white space at the end) and the number of words of every line of every text."""
+    data, offsets = utf8_buffers(texts)
+    hashes, words, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for first, last in slices(offsets):
+        own, at = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
+        ends = line_ends(own, at)
+        starts = np.concatenate([[0], ends[:-1]])[:len(ends)]
+        solid = own > 32
+        begins = solid & ~np.concatenate([[False], solid[:-1]])[:len(own)]
+        begins[at[:-1][np.diff(at) > 0]] |= solid[at[:-1][np.diff(at) > 0]]
+        count = np.concatenate([[0], np.cumsum(begins)])
+        solid_end = np.maximum.accumulate(np.where(solid, np.arange(1, len(own) + 1), 0))
+        hashes.append(span_hashes(EXACT_CODES[own], starts, np.maximum(solid_end[ends - 1], starts)).view(np.int64))
+        words.append((count[ends] - count[starts]).astype(np.int32))
+        sizes.append(np.diff(np.searchsorted(ends, at, "right")))
+    bounds = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
+    return tuple(pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(x))) for x in (hashes, words))
 
 
 def line_runs(hashes: pa.ListArray, words: pa.ListArray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,11 +112,15 @@ def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> D
 
     ``docs`` has doc_id and text.  ``key`` is {doc_id, hash of the text}.
     """
-    texts = (docs.filter("text is not null").select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"), lines_of(F.col("text")).alias("lines"))
-             .select("key", F.transform("lines", lambda x: F.xxhash64(F.rtrim(F.translate(x, "\r\n", "")))).alias("hashes"),
-                     F.transform("lines", lambda x: F.size(F.split(F.trim(x), " +"))).alias("words")))
-    one = materialize(texts.groupBy("key").agg(F.first("hashes").alias("hashes"), F.first("words").alias("words")), "line-hashes")
-    key_type = one.schema["key"].dataType.simpleString()
+    texts = docs.filter("text is not null").select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"), "text")
+    key_type = texts.schema["key"].dataType.simpleString()
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("key"), *text_lines(batch.column("text"))], ["key", "hashes", "words"])
+
+    lines = texts.mapInArrow(split, f"key {key_type}, hashes array<long>, words array<int>")
+    one = materialize(lines.groupBy("key").agg(F.first("hashes").alias("hashes"), F.first("words").alias("words")), "line-hashes")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,10 +155,25 @@ def dedup_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> Data
     """
     docs = docs.drop("removed_lines")
     removed = repeated_lines(docs, min_block_words)
-    kept = F.filter(lines_of(F.col("text")), lambda x, i: ~F.exists("blocks", lambda b: (b["start"] <= i) & (i < b["end"])))
     own = F.struct("doc_id", F.xxhash64("text").alias("hash"))
-    return (docs.withColumn("__key__", own).join(removed.withColumnRenamed("key", "__key__"), "__key__", "left")
-            .withColumn("__kept__", F.when(F.col("blocks").isNotNull(), kept))
-            .withColumn("removed_lines", F.when(F.col("blocks").isNull(), 0).otherwise(F.size(lines_of(F.col("text"))) - F.size("__kept__")))
-            .withColumn("text", F.when(F.col("blocks").isNull(), F.col("text")).otherwise(F.array_join("__kept__", "")))
-            .select(*docs.columns, "removed_lines"))
+    marked = docs.withColumn("__key__", own).join(removed.withColumnRenamed("key", "__key__"), "__key__", "left").select(*docs.columns, F.col("blocks").alias("__blocks__"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, blocks = batch.column("text"), batch.column("__blocks__")
+            counts, kept = np.zeros(batch.num_rows, np.int32), []
+            for i in np.flatnonzero(blocks.is_valid().to_numpy(zero_copy_only=False)):
+                data, offsets = utf8_buffers(texts.slice(i, 1))
+                data = data[offsets[0]:offsets[1]]
+                ends = line_ends(data, offsets - offsets[0])
+                gone = np.zeros(len(ends), bool)
+                for block in blocks[int(i)].as_py():
+                    gone[block["start"]:block["end"]] = True
+                counts[i] = gone.sum()
+                kept.append(data[~np.repeat(gone, np.diff(ends, prepend=0))].tobytes().decode())
+            texts = pc.replace_with_mask(texts, blocks.is_valid(), pa.array(kept, texts.type))
+            columns = [texts if name == "text" else batch.column(name) for name in docs_columns]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], [*docs_columns, "removed_lines"])
+
+    docs_columns = docs.columns
+    return marked.mapInArrow(cut, with_fields(docs.schema, {"removed_lines": "integer"}))

@@ -24,12 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clusterscope.llm.text import materialize, mix, span_hashes, utf8_buffers
+from clusterscope.llm.text import EXACT_CODES, materialize, mix, span_hashes, utf8_buffers
 
 LENGTH = 100
 ANCHOR = 32
-# Bytes are told apart exactly here, unlike in words: the case of a letter counts.
-EXACT_CODES = mix(np.arange(256, dtype=np.uint64) + np.uint64(257))
 POSITION_BITS = np.uint64(32)
 
 

@@ -42,6 +42,8 @@ def _byte_codes() -> tuple[np.ndarray, np.ndarray]:
 
 
 BYTE_CODES, WORD_BYTES = _byte_codes()
+# Codes that tell all bytes apart: the case of a letter counts.
+EXACT_CODES = mix(np.arange(256, dtype=np.uint64) + np.uint64(257))
 
 
 class Powers:
