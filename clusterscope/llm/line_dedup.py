@@ -156,7 +156,7 @@ def dedup_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> Data
     docs = docs.drop("removed_lines")
     removed = repeated_lines(docs, min_block_words)
     own = F.struct("doc_id", F.xxhash64("text").alias("hash"))
-    marked = docs.withColumn("__key__", own).join(removed.withColumnRenamed("key", "__key__"), "__key__", "left").select(*docs.columns, F.col("blocks").alias("__blocks__"))
+    marked = docs.withColumn("__key__", own).join(removed.toDF("__key__", "__blocks__"), "__key__", "left").drop("__key__")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -212,7 +212,8 @@ def test_passages_inside_lines_go_even_if_their_lines_began_elsewhere(spark):
     passage = "".join(sentence(n) for n in range(4))
     rows = [(1, sentence(0) + "alone"), (2, sentence(1) + sentence(2)), (3, "Own begin of three.\n" + passage + "own end"),
             (4, sentence(90) + passage + sentence(91)), (5, sentence(92) + sentence(3))]
-    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.dedup_lines(
+        spark.createDataFrame(rows, "doc_id long, text string").withColumn("blocks", F.lit(1))).collect()}
     assert got[4] == (sentence(90) + sentence(91), 4)
     assert all(got[i] == (text, 0) for i, text in rows if i != 4)
 
