@@ -4,8 +4,9 @@ A document is the bag of its five-word shingles.  Each shingle owns a Poisson
 process over its weight (how often it occurs), cut into intervals that double
 in length; the earliest points that fall to each signature component agree
 between two bags with the probability of their weighted Jaccard similarity.
-Signatures are banded; within a band's bucket every document is compared with
-the first one, and the true overlap of the bags decides.
+Signatures are banded, and the true overlap of the bags decides.  Within a
+band's bucket every document is compared with the first one, then in rounds
+with the others, until each pair is compared or already in one class.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from clusterscope.llm.text import materialize, mix, slices, utf8_buffers, with_f
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 4
+TOP_RANK = 16
+ROUND_PAIRS = 8  # pairs per bucket entry that one round may compare, if it can choose
 
 
 def shingle_hashes(words: np.ndarray) -> np.ndarray:
@@ -127,6 +130,42 @@ def overlapping(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFra
     return both.mapInArrow(compare, "a long, b long")
 
 
+def remaining_links(entries: DataFrame, edges: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """``edges`` with the links that are still missing among the rows of each bucket.
+
+    ``entries`` has row, band, size (of the bag) and no row whose pairs are all
+    compared.  A row has rank r or more with a chance of 1 in 4^r.  A round
+    compares the rows of the highest ranks with all others of their buckets and
+    then leaves them out, so few rows meet a large bucket before its classes
+    have merged, and every pair has its turn in one round.
+    """
+    part = F.xxhash64("row").bitwiseAND((1 << 32) - 1)
+    waiting = entries.withColumn("rank", F.floor(F.log(4.0, F.lit(float(1 << 32)) / (part + 1))).cast("int"))
+    components = connected_components(edges)
+    while True:
+        labelled = (waiting.select("row", "band", "size", "rank").join(components, waiting.row == components.node, "left")
+                    .select("row", "band", "size", "rank", F.coalesce("component", "row").alias("class")))
+        mixed = labelled.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+        waiting = materialize(labelled.join(mixed, "band", "left_semi"), "buckets")
+        ranks = range(TOP_RANK + 1)
+        sizes = waiting.groupBy("band").agg(F.count("*").alias("n"), *(F.count_if(F.col("rank") >= r).alias(f"n{r}") for r in ranks))
+        total = sizes.agg(F.sum("n").alias("n"), *(F.sum(F.col("n") * F.col(f"n{r}")).alias(f"n{r}") for r in ranks)).first()
+        if not total.n:
+            return edges
+        highest = max(r for r in ranks if total[f"n{r}"])
+        rank = min([highest, *(r for r in ranks if total[f"n{r}"] <= ROUND_PAIRS * total.n)])
+        one = waiting.filter(F.col("rank") >= rank).select("band", *(F.col(c).alias(f"{c}_a") for c in ("row", "size", "class")))
+        pairs = (one.join(waiting, "band")
+                 .filter((F.col("class") != F.col("class_a")) & ((F.col("rank") < rank) | (F.col("row_a") < F.col("row")))
+                         & (F.least("size", "size_a") >= similarity * F.greatest("size", "size_a")))
+                 .select(F.least("row", "row_a").alias("a"), F.greatest("row", "row_a").alias("b")).distinct())
+        found = materialize(overlapping(pairs, bags, similarity), "links")
+        if found.limit(1).count():
+            edges = materialize(edges.union(found), "links")
+            components = connected_components(edges)
+        waiting = waiting.filter(F.col("rank") < rank)
+
+
 def near_duplicates(docs: DataFrame, columns: Sequence[str] = ("doc_id",), similarity: float = SIMILARITY) -> DataFrame:
     """``columns`` of every row of ``docs`` (doc_id, text, ...) with ``class_id`` and ``kept``.
 
@@ -152,7 +191,8 @@ def near_duplicates(docs: DataFrame, columns: Sequence[str] = ("doc_id",), simil
 
     signed = materialize(source.mapInArrow(sign, schema).withColumn("row", F.monotonically_increasing_id()), "bags")
     texts = materialize(signed.groupBy("key").agg(F.min("row").alias("row")), "texts")
-    entries = signed.select("row", "bands").join(texts, "row", "left_semi").select("row", F.explode("bands").alias("band"))
+    entries = (signed.select("row", "bands", (F.octet_length("bag") / 4).alias("size")).join(texts, "row", "left_semi")
+               .select("row", "size", F.explode("bands").alias("band")))
     firsts = entries.groupBy("band").agg(F.min("row").alias("a"), F.max("row").alias("last")).filter("a < last").drop("last")
     links = materialize(entries.join(firsts, "band").filter("a < row").groupBy("a", F.col("row").alias("b")).count(), "candidates")
     likeliest = links.groupBy("b").agg(F.max_by("a", "count").alias("a"))
@@ -167,6 +207,7 @@ def near_duplicates(docs: DataFrame, columns: Sequence[str] = ("doc_id",), simil
 
     rest = apart(links.select("a", "b").join(likeliest, ["a", "b"], "left_anti"))
     edges = materialize(edges.union(overlapping(rest, signed, similarity)), "links")
+    edges = remaining_links(entries.join(firsts, "band").filter("a < row"), edges, signed, similarity)
     components = connected_components(edges)
 
     classes = (texts.join(components, texts.row == components.node, "left")

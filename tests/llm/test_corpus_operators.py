@@ -12,6 +12,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +124,23 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_edited_copies_link_through_any_row_of_a_bucket(spark):
+    original = prose(50, 400).split()
+    rows = []
+    for i in range(120):  # copies of a text that is not there itself, most pairs just around the limit
+        draw, words = random.Random(i), list(original)
+        for at in draw.sample(range(400), draw.randint(4, 10)):
+            words[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(words)))
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(texts).collect()}
+    bags = [bag(text) for _, text in rows]
+    bands = [set(hashes.tolist()) for hashes, _ in near_dedup.text_bags(pa.array([text for _, text in rows]))]
+    links = [(a, b) for b in range(120) for a in range(b) if bands[a] & bands[b]
+             and sum((bags[a] & bags[b]).values()) >= 0.8 * sum((bags[a] | bags[b]).values())]
+    assert len(links) > 100 and all(classes[a] == classes[b] for a, b in links)
+
+
 def test_signatures_estimate_weighted_similarity():
     keys = np.random.default_rng(1).integers(1, 1 << 62, 300).astype(np.uint64)
     a, b = np.full(300, 4), np.array([4] * 150 + [1] * 150)
@@ -153,8 +171,6 @@ def test_packing_round_trip(docs, empty):
 def test_tokens_of_odd_words():
     tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = ["a\x01b it's. I'm, x\x1cy  É. 12. ''", "", " a ", "Straße, ΑΣ. ΑΣ, é. "]
-    import pyarrow as pa
-
     for text, ids in zip(texts, tokenizer.encode(pa.array(texts))):
         assert ids.tolist() == tokenizer.ids(text).tolist()
 
