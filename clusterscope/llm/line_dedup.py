@@ -5,7 +5,9 @@ just long enough to count as a passage.  Every run leads to the first document
 that holds it: a passage shared by a million documents gives a million pairs,
 not their square, and the first holder of each repeated passage is always
 among them.  Each pair is aligned with a patience diff, and aligned blocks with
-enough words are deleted from the later document.
+enough words are deleted from the later document.  So are all other runs of
+lines with enough words that the earlier document holds, in any order and
+however often either document repeats them.
 """
 
 from __future__ import annotations
@@ -64,6 +66,32 @@ def patience_blocks(earlier: Sequence[int], later: Sequence[int]) -> list[tuple[
     return blocks
 
 
+def held_blocks(earlier: np.ndarray, later: np.ndarray, words: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """Ranges [start, end) of ``later``, in order, made of runs of at least ``min_words`` words that ``earlier`` holds.
+
+    Lines are given by their hashes; ``words`` has the number of words of those of ``later``.  The shortest
+    runs from each line on and up to each line cover every longer run.
+    """
+    if not len(earlier) or not len(later):
+        return []
+    lines, first = np.unique(later, return_index=True)
+    at = np.minimum(np.searchsorted(lines, earlier), len(lines) - 1)
+    counts = np.where(lines[at] == earlier, words[first[at]], 0)  # a run with a line that only one side has never matches
+
+    def runs(codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        ends, starts = np.searchsorted(total, total[:-1] + min_words), np.searchsorted(total, total[1:] - min_words, "right") - 1
+        down, up = np.flatnonzero(ends <= len(codes)), np.flatnonzero(starts >= 0)
+        starts, ends = np.concatenate([down, starts[up]]), np.concatenate([ends[down], up + 1])
+        return span_hashes(codes.view(np.uint64), starts, ends), starts, ends
+
+    hashes, starts, ends = runs(later, words)
+    held = np.isin(hashes, runs(earlier, counts)[0])
+    change = np.bincount(starts[held], minlength=len(later) + 1) - np.bincount(ends[held], minlength=len(later) + 1)
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(change) > 0]).astype(np.int8)))
+    return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
+
+
 def line_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where the lines of all texts end; a line also ends after a sentence that is not very short.
 
@@ -137,8 +165,11 @@ def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> D
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for later, words, earlier in zip(*(batch.column(c).to_pylist() for c in ("hashes", "words", "earlier"))):
-                found.append([{"start": a, "end": b} for a, b in patience_blocks(earlier, later) if sum(words[a:b]) >= min_block_words])
+            for lists in zip(*(batch.column(c) for c in ("hashes", "words", "earlier"))):
+                later, words, earlier = (x.values.to_numpy(zero_copy_only=False) for x in lists)
+                blocks = [(a, b) for a, b in patience_blocks(earlier.tolist(), later.tolist()) if words[a:b].sum() >= min_block_words]
+                blocks = dict.fromkeys(blocks + held_blocks(earlier, later, words, min_block_words))
+                found.append([{"start": a, "end": b} for a, b in blocks])
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, BLOCKS)], ["key", "blocks"])
 
     return (aligned.mapInArrow(align, f"key {key_type}, blocks array<struct<start: int, end: int>>").select("key", F.explode("blocks").alias("block"))

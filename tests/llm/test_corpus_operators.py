@@ -234,6 +234,27 @@ def test_passages_inside_lines_go_even_if_their_lines_began_elsewhere(spark):
     assert all(got[i] == (text, 0) for i, text in rows if i != 4)
 
 
+def test_repeated_and_reordered_passages_go(spark):
+    first, second = (" ".join(f"Word{n}x{i}" for i in range(45)) + "\n" for n in (1, 2))
+    rows = [(1, f"{first}{second}{first}own begin\n"), (2, f"{first}one\n{first}two\n{first}"), (3, f"{second}three\n{first}")]
+    got = {r.doc_id: r.text for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "one\ntwo\n", 3: "three\n"}
+
+
+def test_held_blocks_match_brute_force():
+    draw = np.random.default_rng(7)
+    hashes = draw.integers(1 << 62, size=6)
+    for _ in range(300):
+        sizes = draw.integers(0, 9, 6)
+        earlier, later = draw.integers(0, 6, draw.integers(0, 25)), draw.integers(0, 6, draw.integers(0, 25))
+        gone = set()
+        for a in range(len(later)):
+            for b in range(a + 1, len(later) + 1):
+                if sizes[later[a:b]].sum() >= 10 and any((earlier[i:i + b - a] == later[a:b]).all() for i in range(len(earlier) - (b - a) + 1)):
+                    gone.update(range(a, b))
+        assert {i for a, b in line_dedup.held_blocks(hashes[earlier], hashes[later], sizes[later], 10) for i in range(a, b)} == gone
+
+
 def test_patience_blocks():
     assert line_dedup.patience_blocks([1, 2, 3, 4, 5], [9, 2, 3, 4, 8]) == [(1, 4)]
     assert line_dedup.patience_blocks([1, 1, 2, 1], [1, 1, 2, 1]) == [(0, 4)]
