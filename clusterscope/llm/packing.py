@@ -8,6 +8,7 @@ and none is padded; batches draw from the sequences of one length.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
@@ -27,6 +28,12 @@ MARKS = (".", ",")
 SEPARATORS = "[\x1c-\x1f]"
 
 
+def ends_in_letter(word: str) -> bool:
+    """Whether the last character is still a letter after normalisation and lower-casing."""
+    last = word[-1]
+    return last.isascii() or all(unicodedata.normalize(form, last.lower())[-1].isalpha() for form in ("NFC", "NFKC"))
+
+
 class WordTokenizer:
     """Ids of texts from a tokenizer that never joins characters across white space.
 
@@ -62,7 +69,8 @@ class WordTokenizer:
             known.clear()
             new = words
         # The mark after a word is a token of its own, so "word." follows from "word" and ".".
-        marked = [w for w in new if w[-1:] in MARKS and w[:-1].isalpha()]
+        # Not so where normalisation ends the word in a combining mark, which takes the full stop along.
+        marked = [w for w in new if w[-1:] in MARKS and w[:-1].isalpha() and ends_in_letter(w[:-1])]
         stems = dict.fromkeys([*MARKS, *(w[:-1] for w in marked), *set(new).difference(marked)])
         self.learn([w for w in stems if w not in known])
         known.update((w, known[w[:-1]] + known[w[-1]]) for w in marked)

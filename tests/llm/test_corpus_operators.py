@@ -175,6 +175,14 @@ def test_tokens_of_odd_words():
         assert ids.tolist() == tokenizer.ids(text).tolist()
 
 
+def test_marks_after_letters_that_normalisation_takes_apart():
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha()]
+    words = [f"a{c}{mark}" for c in letters for mark in packing.MARKS]
+    expected = [e.ids for e in tokenizer.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.lookup(words)] == expected
+
+
 def test_toxicity_on_held_out_texts(spark, docs, empty):
     rows = [(i, prose(i, 60) + (" vile" if i % 5 == 0 else ""), i % 5 == 0) for i in range(900)]
     texts = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean")
