@@ -281,3 +281,16 @@ def test_benchmark_items_are_found_with_other_values(spark, docs, empty):
     assert {1001, 1002} <= found and 1003 not in found and all(i > 1000 for i in found)
     assert decontaminate.remove_contaminated(texts, items).count() == texts.count() - len(found)
     assert decontaminate.contaminated(docs, empty.withColumnRenamed("start", "item_id")).count() == 0
+
+
+def leaks(spark, item: str, *texts: str) -> set[int]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id for r in decontaminate.contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+
+
+def test_values_are_compared_within_one_alignment(spark):
+    item = "The bus travels 60 km in 2 hours and then the bus travels 80 km in 3 hours before it stops for the night"
+    other = item.replace("60", "70").replace("80", "95")
+    broken = "Mix 5 cups of flour with 7 cups of milk and add 5 spoons of sugar to the bowl"
+    assert leaks(spark, item, item, f"{item}. {prose(3, 30)} {other}") == {0, 1}
+    assert leaks(spark, broken, broken, broken.replace("5", "6", 1)) == {0}
