@@ -60,7 +60,7 @@ def with_windows(texts: DataFrame, columns: list[str], lengths: list[int]) -> Da
             F.xxhash64(F.slice("plain", i + 1, F.lit(length))).alias("plain_hash")))).otherwise(F.array())
 
     each = hashed.select(*columns, "n_words", F.inline(F.concat(*map(of, lengths)) if len(lengths) > 1 else of(lengths[0])))
-    hashes = F.array("hash")
+    hashes = F.when(F.col("hash") == F.col("plain_hash"), F.array("hash")).otherwise(F.array("hash", "plain_hash"))
     return each.select(*columns, "n_words", "pos", "length", F.explode(hashes).alias("hash"))
 
 

@@ -288,6 +288,11 @@ def leaks(spark, item: str, *texts: str) -> set[int]:
     return {r.doc_id for r in decontaminate.contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
 
 
+def test_benchmark_items_are_found_in_capitals(spark):
+    item = "A train leaves the station at 40 km per hour and meets Anna after 3 hours how far does the train of Anna go before the evening comes"
+    assert leaks(spark, item, f"{prose(1, 40)} {item.upper()} {prose(2, 40)}", item.title(), item.replace("Anna", "Omar", 1).upper()) == {0, 1}
+
+
 def test_values_are_compared_within_one_alignment(spark):
     item = "The bus travels 60 km in 2 hours and then the bus travels 80 km in 3 hours before it stops for the night"
     other = item.replace("60", "70").replace("80", "95")
