@@ -75,7 +75,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) ->
     """
     items = (benchmark.filter("item_id is not null").dropDuplicates(["item_id", "text"])
              .select("item_id", F.xxhash64("text").alias("item_hash"), "text"))
-    item_windows = (with_windows(items, ["item_id", "item_hash"], [WINDOW])
+    item_windows = (with_windows(items, ["item_id", "item_hash"], list(range(1, WINDOW + 1)))
                     .filter(F.col("length") == F.least("n_words", F.lit(WINDOW))).withColumnRenamed("pos", "item_pos"))
     lengths = [r.length for r in item_windows.groupBy("length").count().collect()]
     if item_windows.count() <= BROADCAST_ROWS:  # a few megabytes; more are joined by a shuffle

@@ -299,3 +299,12 @@ def test_values_are_compared_within_one_alignment(spark):
     broken = "Mix 5 cups of flour with 7 cups of milk and add 5 spoons of sugar to the bowl"
     assert leaks(spark, item, item, f"{item}. {prose(3, 30)} {other}") == {0, 1}
     assert leaks(spark, broken, broken, broken.replace("5", "6", 1)) == {0}
+
+
+def test_share_counts_the_words_of_the_item(spark):
+    item = " ".join(f"word{chr(97 + i)}" for i in range(26)) + " " + prose(7, 12)
+    phrase = " ".join(item.split()[:6])
+    assert leaks(spark, item, " ".join(f"{prose(i, 9)} {phrase}" for i in range(40)), f"x {item}") == {1}
+    for n in (3, 6, 7):
+        short = " ".join(item.split()[:n])
+        assert leaks(spark, short, *(f"{prose(9, k)} {short} {prose(10, 9)}" for k in (4, 5, 6)), prose(11, 50)) == {0, 1, 2}
