@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterscope.functions.vectors import (
@@ -76,19 +76,19 @@ def assign_to_centroids(vectors: DataFrame, centroids: Centroids,
         raise ValueError("cannot assign rows to a model without centroids")
     if centroids.k * centroids.width > MAX_UNROLLED_TERMS:
         # Too large to unroll: assign batch by batch with vectorised arithmetic.
-        # The rows cross to Python as Arrow batches, so they should be clean
-        # (a NaN in a passed-through double column would read back as null).
-        from clusterscope.operators.lloyd import assign_batches
-
-        if feature_columns is None:
-            return assign_batches(vectors, centroids, features_col)
-        packed = vectors.withColumn("_assign_vec", F.array(*[F.col(c) for c in feature_columns]))
-        return assign_batches(packed, centroids, "_assign_vec").drop("_assign_vec")
+        from clusterscope.operators.lloyd import nearest_in_batches
+
+        features = F.col(features_col) if feature_columns is None else F.array(*map(F.col, feature_columns))
+        return with_nearest(vectors, nearest_in_batches(features, centroids))
     cols = ([F.col(c) for c in feature_columns] if feature_columns is not None
             else element_columns(features_col, centroids.width))
-    best = nearest_centroid(cols, centroids.vectors, centroids.ids)
+    return with_nearest(vectors, nearest_centroid(cols, centroids.vectors, centroids.ids))
+
+
+def with_nearest(vectors: DataFrame, nearest: Column) -> DataFrame:
+    """Add ``cluster``, ``d2`` and ``distance`` from a struct ``(d2, cluster)``."""
     return (
-        vectors.withColumn("_nearest", best)
+        vectors.withColumn("_nearest", nearest)
         .withColumn("cluster", F.col("_nearest.cluster"))
         .withColumn("d2", F.col("_nearest.d2"))
         .withColumn("distance", F.sqrt(F.col("_nearest.d2")))

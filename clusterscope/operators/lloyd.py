@@ -19,13 +19,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clusterscope.operators.assign import Centroids
+from clusterscope.operators.assign import Centroids, with_nearest
 
 
 @dataclass
@@ -294,34 +295,44 @@ def refine(vectors: DataFrame, start: Centroids, steps: int, features_col: str =
     return refine_many(vectors, [start], steps, features_col, label_col, tol, final_evaluation)[0]
 
 
-def assign_batches(vectors: DataFrame, centroids: Centroids,
-                   features_col: str = "features") -> DataFrame:
-    """Add ``cluster``, ``d2`` and ``distance`` to every row, batch by batch.
+def nearest_in_batches(features: Column, centroids: Centroids, costs: Column | None = None) -> Column:
+    """Struct ``(d2, cluster)`` of the nearest centroid, worked out with NumPy per Arrow batch.
 
     For models too large to unroll into column expressions; the centroids
-    travel with the task and each Arrow batch is assigned with NumPy.
+    travel with the task.  Only the vector crosses to Python, so other columns
+    stay as they are.  ``costs`` may hold a further term of the squared
+    distance per centroid.
     """
     import numpy as np
 
-    ids = np.asarray(centroids.ids, dtype=np.int64)
+    ids = np.asarray(centroids.ids, dtype=np.int32)
     cents = np.asarray(centroids.vectors, dtype=np.float64)
-    schema = (vectors.schema.simpleString()[len("struct<"):-1]
-              + ",cluster:int,d2:double,distance:double")
-    schema = "struct<" + schema + ">"
-    nearest = _nearest_kernel()
 
-    def assign(batches):
+    @F.arrow_udf("struct<d2:double,cluster:int>")
+    def nearest(x: pa.Array, extra: pa.Array) -> pa.Array:
         import numpy as np
+        import pyarrow as pa
+
+        x = x.flatten().to_numpy(zero_copy_only=False).reshape(len(x), cents.shape[1])
+        extra = extra.flatten().to_numpy(zero_copy_only=False).reshape(len(x), -1)
+        best = np.full(len(x), np.inf)
+        arg = np.zeros(len(x), dtype=np.int64)
+        for j, centroid in enumerate(cents):
+            diff = x - centroid
+            d2 = np.einsum("ij,ij->i", diff, diff)
+            if extra.shape[1]:
+                d2 += extra[:, j]
+            closer = d2 < best
+            best = np.where(closer, d2, best)
+            arg = np.where(closer, j, arg)
+        return pa.StructArray.from_arrays([pa.array(best), pa.array(ids[arg])], ["d2", "cluster"])
+
+    return nearest(features, F.array().cast("array<double>") if costs is None else costs)
 
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(cluster=[], d2=[], distance=[])
-                continue
-            x = np.stack(pdf[features_col].to_numpy()).astype(np.float64, copy=False)
-            arg, best = nearest(x, cents)
-            yield pdf.assign(cluster=ids[arg].astype(np.int32), d2=best, distance=np.sqrt(best))
 
-    return vectors.mapInPandas(assign, schema)
+def assign_batches(vectors: DataFrame, centroids: Centroids, features_col: str = "features") -> DataFrame:
+    """Add ``cluster``, ``d2`` and ``distance`` to every row, batch by batch."""
+    return with_nearest(vectors, nearest_in_batches(F.col(features_col), centroids))
 
 
 def persisted(df: DataFrame) -> DataFrame:

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from clusterscope.operators import scoring
 from clusterscope.operators.assign import Centroids, assign_to_centroids, load_centroids
+from clusterscope.operators.incidents import group_incidents
 from clusterscope.operators.quantiles import value_at_rank
 from clusterscope.plans.common import DEFAULT_MODEL, assigned_sql, clean
 from clusterscope.schema import NUMERIC_COLUMNS
+from clusterscope.session import store
 from clusterscope.sources.tables import read_table
 
 
@@ -118,7 +120,7 @@ def distance_outliers(spark: SparkSession, base_dir: str, model_id: str = DEFAUL
     The threshold is the distance at position ceil(quantile * N) in ascending
     order, found by distributed selection; records tied with it are not output.
     """
-    assigned = assigned_records(spark, base_dir, model_id, ("conn_id", "sensor", "label"))
+    assigned = store(assigned_records(spark, base_dir, model_id, ("conn_id", "sensor", "label")), "assigned-records")
     per_million = int(round(quantile * 1_000_000))
     threshold = value_at_rank(assigned, "distance", lambda n: -(-per_million * n // 1_000_000))
     return (
@@ -128,6 +130,13 @@ def distance_outliers(spark: SparkSession, base_dir: str, model_id: str = DEFAUL
     )
 
 
+def anomaly_incidents(spark: SparkSession, base_dir: str, model_id: str = DEFAULT_MODEL, threshold: float = 5000.0,
+                      gap_seconds: int = 3600) -> DataFrame:
+    """Alerts (clean records farther than ``threshold`` from their centroid) grouped into incidents per sensor."""
+    assigned = assigned_records(spark, base_dir, model_id, ("conn_id", "sensor", "event_ts", "label"))
+    return group_incidents(assigned.filter(F.col("distance") > threshold), gap_seconds)
+
+
 def top_distance_outliers(spark: SparkSession, base_dir: str, model_id: str = DEFAULT_MODEL,
                           n: int = 100) -> DataFrame:
     """The ``n`` clean records farthest from their centroids, ranked (ties by conn_id)."""
@@ -231,6 +240,18 @@ SELECT (row_number() OVER (ORDER BY a.distance DESC, a.conn_id))::INTEGER AS ran
 FROM assigned a JOIN clean c USING (conn_id)
 ORDER BY a.distance DESC, a.conn_id LIMIT 100"""
 
+ANOMALY_INCIDENTS_SQL = _ASSIGNED + """,
+alerts AS (
+    SELECT c.sensor, c.event_ts, a.conn_id, c.label, a.distance,
+           coalesce(c.event_ts - lag(c.event_ts) OVER w > INTERVAL 60 MINUTE, true) AS begins
+    FROM assigned a JOIN clean c USING (conn_id) WHERE a.distance > 5000
+    WINDOW w AS (PARTITION BY c.sensor ORDER BY c.event_ts)
+),
+numbered AS (SELECT *, sum(begins::INTEGER) OVER (PARTITION BY sensor ORDER BY event_ts) AS incident FROM alerts)
+SELECT sensor, min(event_ts) AS start_ts, max(event_ts) AS end_ts, count(*)::BIGINT AS n, count(DISTINCT label)::BIGINT AS n_labels,
+       max(distance) AS max_distance, arg_max(conn_id, (distance, -conn_id)) AS conn_id
+FROM numbered GROUP BY sensor, incident"""
+
 MODEL_CENTROID_LISTING_SQL = f"""
 SELECT cluster, centroid, len(centroid)::INTEGER AS width,
        sqrt(list_sum(list_transform(centroid, lambda x: x * x))) AS norm

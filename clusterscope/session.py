@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
@@ -47,3 +49,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return current
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir() or fallback
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that several steps read to the shared checkpoint folder, and read it back.
+
+    Later steps read only the columns they need, and a lost executor costs no
+    more than its own tasks.  Only a local session may go without a configured
+    folder; it then gets a temporary one.
+    """
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="clusterscope-"))
+    path = f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clusterscope.plans import exports, features, profiling, records, saved_model
+from clusterscope.plans import exports, features, profiling, records, saved_model, scaled_model
 from tests.oracle import duckdb_frame, mismatches
 
 CASES = [
@@ -20,6 +20,10 @@ CASES = [
     ("label_cluster_spread", saved_model.label_cluster_spread, saved_model.LABEL_CLUSTER_SPREAD_SQL),
     ("distance_outliers", saved_model.distance_outliers, saved_model.DISTANCE_OUTLIERS_SQL),
     ("top_distance_outliers", saved_model.top_distance_outliers, saved_model.TOP_DISTANCE_OUTLIERS_SQL),
+    ("anomaly_incidents", saved_model.anomaly_incidents, saved_model.ANOMALY_INCIDENTS_SQL),
+    ("score_new_records", scaled_model.score_new_records, scaled_model.SCORE_NEW_RECORDS_SQL),
+    ("explain_outliers", scaled_model.explain_outliers, scaled_model.EXPLAIN_OUTLIERS_SQL),
+    ("model_drift_daily", scaled_model.model_drift_daily, scaled_model.MODEL_DRIFT_DAILY_SQL),
     ("numeric_features", features.numeric_features, features.NUMERIC_FEATURES_SQL),
     ("category_dictionary", features.category_dictionary, features.CATEGORY_DICTIONARY_SQL),
     ("category_cardinality", features.category_cardinality, features.CATEGORY_CARDINALITY_SQL),
