@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterscope.llm import decontaminate, fingerprints, language, line_dedup, near_dedup, packing, secret_scan, sharding, suffix_dedup, toxicity
-from clusterscope.llm.text import held_out
+from clusterscope.llm import decontaminate, fingerprints, language, line_dedup, manifest, near_dedup, packing, secret_scan, sharding, spelling, suffix_dedup, toxicity
+from clusterscope.llm.text import held_out, materialize
 from clusterscope.sources.tables import read_table
 
 SHARDS = 16
 TOXIC_FROM = 0.3
+MIN_WORD_LENGTH = 6
+MIN_WORD_COUNT = 5
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,3 +94,32 @@ def texts_without_repeated_bytes(spark: SparkSession, base_dir: str) -> DataFram
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return cleaned.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                           F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against a copy in which a seventh of the lengths are off by one."""
+    docs = read_table(spark, base_dir, "documents")
+
+    def hashed(n_chars):
+        return manifest.row_hash(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    return manifest.build_manifest(docs.select(
+        F.col("lang").alias("group"), F.col("doc_id").alias("id"), hashed(F.col("n_chars")).alias("hash"),
+        F.when(tampered, hashed(F.col("n_chars") + 1)).alias("claimed")))
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forms of all words of at least six letters that occur five times, in texts of which one word in 199 lacks a letter.
+
+    Which occurrences lose a letter, and which one, follows from a checksum of
+    document and word; it gives the corpus misspellings that are known.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    words = docs.select("doc_id", F.explode(spelling.letter_runs(F.col("text"), MIN_WORD_LENGTH)).alias("word"))
+    check = F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.col("word")).cast("binary"))
+    at = (F.col("check") % F.length("word")).cast("int")
+    shorter = F.concat(F.col("word").substr(F.lit(1), at), F.col("word").substr(at + 2, F.length("word")))
+    counts = (words.withColumn("check", check).select(F.when(F.col("check") % 199 == 0, shorter).otherwise(F.col("word")).alias("word"))
+              .filter(F.length("word") >= MIN_WORD_LENGTH).groupBy("word").agg(F.count("*").alias("n")))
+    return spelling.group_variants(materialize(counts.filter(F.col("n") >= MIN_WORD_COUNT), "vocabulary"))
