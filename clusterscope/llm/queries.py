@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterscope.llm import decontaminate, fingerprints, language, line_dedup, manifest, near_dedup, packing, secret_scan, sharding, spelling, suffix_dedup, toxicity
+from clusterscope.llm import decontaminate, fingerprints, language, line_dedup, lm_score, manifest, near_dedup, packing, secret_scan, sharding, spelling, suffix_dedup, toxicity
 from clusterscope.llm.text import held_out, materialize
 from clusterscope.sources.tables import read_table
 
@@ -123,3 +123,11 @@ def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = (words.withColumn("check", check).select(F.when(F.col("check") % 199 == 0, shorter).otherwise(F.col("word")).alias("word"))
               .filter(F.length("word") >= MIN_WORD_LENGTH).groupBy("word").agg(F.count("*").alias("n")))
     return spelling.group_variants(materialize(counts.filter(F.col("n") >= MIN_WORD_COUNT), "vocabulary"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned from six sevenths of them."""
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    docs = read_table(spark, base_dir, "documents")
+    return lm_score.score_texts(docs.select("doc_id", "text", (~held).alias("training"))).select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
