@@ -193,6 +193,16 @@ class MixedEncoder:
     def scaled_vector(self) -> Column:
         return F.array(*scaled_slots(self.raw_slots(), self.scaling))
 
+    def new_vector(self) -> Column:
+        """The scaled vector of a record that the fit has not seen: where values were constant, its difference from them."""
+        return F.array(*[(x - F.lit(float(m))) / F.lit(float(s or 1.0))
+                         for x, m, s in zip(self.raw_slots(), self.scaling.mean, self.scaling.std)])
+
+    def dimensions(self) -> list[tuple[str, str]]:
+        """Column and category (empty for a numeric) of every dimension, in order."""
+        slots = [(c, v) for c in self.categorical_columns for v in self.dictionary[c]]
+        return [(self.numeric_columns[0], ""), *slots, *((c, "") for c in self.numeric_columns[1:])]
+
     def dictionary_rows(self) -> list[tuple[str, str, int]]:
         return [(c, v, i) for c in self.categorical_columns for i, v in enumerate(self.dictionary[c])]
 
