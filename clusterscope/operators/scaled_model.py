@@ -16,6 +16,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,3 +130,44 @@ def with_parts(scored: DataFrame, model: DataFrame) -> DataFrame:
     parts = {c: numeric(c) for c in NUMERIC_COLUMNS} | {c: F.col(f"_costs_{c}")[F.col("cluster")] for c in CATEGORICAL_COLUMNS}
     named = F.array(*[F.struct(F.lit(c).alias("column_name"), d2.alias("part")) for c, d2 in parts.items()])
     return with_costs(scored, model, part).select(*scored.columns, named.alias("parts"))
+
+
+def model_vector(model: DataFrame) -> Column:
+    """The scaled vector of a record in the dimensions of the model, in order of ``dim`` (one row of the model each)."""
+    def slot(column: str, value: str) -> Column:
+        return F.coalesce((F.col(column) == F.lit(value)).cast("double"), F.lit(0.0)) if column in CATEGORICAL_COLUMNS else F.col(column)
+
+    rows = model.orderBy("dim").select("column_name", "value", "mean", "std").collect()
+    return F.array(*[(slot(r.column_name, r["value"]) - F.lit(r["mean"])) / F.lit(r["std"] or 1.0) for r in rows])
+
+
+def silhouettes(scored: DataFrame) -> DataFrame:
+    """``cluster, n, silhouette``: how much nearer records lie to their own cluster than to the next, on average.
+
+    ``scored`` has cluster and features.  The mean squared distance from a
+    record to all records of a cluster is its squared distance from their mean
+    plus their variance, so no two records are ever compared.  Null if there is
+    only one cluster; a record alone in its cluster counts as 0.
+    """
+    metrics = Summarizer.metrics("mean", "variance", "count").summary(array_to_vector("features"))
+    found = scored.groupBy("cluster").agg(metrics.alias("m")).select(
+        "cluster", "m.count", vector_to_array("m.mean").alias("mean"), vector_to_array("m.variance").alias("variance")).collect()
+    ids = np.array([r.cluster for r in found])
+    sizes = np.array([r["count"] for r in found], float)
+    means = np.array([r["mean"] for r in found])
+    spreads = np.array([sum(r["variance"]) for r in found]) * (sizes - 1) / np.maximum(sizes, 1)
+
+    @F.arrow_udf("double")
+    def silhouette(features: pa.Array, cluster: pa.Array) -> pa.Array:
+        x = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+        away = np.stack([((x - mean) ** 2).sum(1) for mean in means], 1) + spreads
+        own = (cluster.to_numpy(zero_copy_only=False)[:, None] == ids).argmax(1)
+        rows = np.arange(len(x))
+        within = away[rows, own] * sizes[own] / np.maximum(sizes[own] - 1, 1)
+        away[rows, own] = np.inf
+        nearest = away.min(1)
+        top = np.maximum(within, nearest)
+        return pa.array(np.where((sizes[own] > 1) & (top > 0), (nearest - within) / np.where(top > 0, top, 1), 0.0))
+
+    score = F.avg(silhouette("features", "cluster")) if len(found) > 1 else F.lit(None).cast("double")
+    return scored.groupBy("cluster").agg(F.count("*").alias("n"), score.alias("silhouette"))

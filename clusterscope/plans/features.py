@@ -98,6 +98,22 @@ def encode_with_saved_dictionary(spark: SparkSession, base_dir: str) -> DataFram
         n_unseen.cast("int").alias("n_unseen"))
 
 
+def weighted_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One scaled vector per set of clean records alike in all features, with their number and labels.
+
+    ``label`` is the commonest among them (ties: the smallest), ``conn_id`` the
+    least.  Records are counted by features and label first, on every task
+    before the shuffle, so a very common record costs one row per task.
+    """
+    records = clean(spark, base_dir, "conn_id", "label", *CATEGORICAL_COLUMNS, *NUMERIC_COLUMNS)
+    fields = [*CATEGORICAL_COLUMNS, *NUMERIC_COLUMNS]
+    by_label = records.groupBy(*fields, "label").agg(F.count("*").alias("n"), F.min("conn_id").alias("conn_id"))
+    alike = by_label.groupBy(*fields).agg(
+        F.min("conn_id").alias("conn_id"), F.sum("n").alias("weight"), F.count("*").alias("n_labels"),
+        F.min(F.struct((-F.col("n")).alias("less"), F.col("label").alias("label"))).alias("top"))
+    return alike.select("conn_id", "weight", "top.label", "n_labels", feat.fit_mixed_encoder(records).scaled_vector().alias("features"))
+
+
 def unseen_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Categorical values of the clean records that the saved dictionary lacks.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clusterscope.operators.quantiles import value_at_rank
 from clusterscope.operators.records import utc_date
-from clusterscope.operators.scaled_model import score_records, with_parts
+from clusterscope.operators.scaled_model import model_vector, score_records, silhouettes, with_parts
 from clusterscope.plans.common import clean, clean_records_sql
 from clusterscope.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 from clusterscope.session import store
@@ -73,6 +73,13 @@ def model_drift_daily(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.when(F.col("q").isNotNull(), F.col("mix_shift")).alias("mix_shift")))
 
 
+def cluster_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cluster of the saved model: its clean records and their mean silhouette."""
+    scored = scored_records(spark, base_dir, *CATEGORICAL_COLUMNS, *NUMERIC_COLUMNS)
+    vector = model_vector(read_table(spark, base_dir, "scaled_model"))
+    return silhouettes(store(scored.select("cluster", vector.alias("features")), "scored-vectors"))
+
+
 # The results of the jobs above stated in SQL (DuckDB dialect) over the same
 # tables: every record is compared with every centroid in every dimension.
 _NUMBER = "CASE m.column_name " + " ".join(f"WHEN '{c}' THEN c.{c}" for c in NUMERIC_COLUMNS) + " ELSE 0 END"

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from clusterscope.plans import retraining
+from clusterscope.plans import features, retraining, scaled_model
 from clusterscope.plans.common import clean_records_sql
 from clusterscope.plans.text_export import cluster_text_folder
 from clusterscope.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
@@ -79,6 +79,34 @@ def test_the_model_that_separates_labels_better_is_kept(spark, tables, tmp_path)
     assert set(spark.read.parquet(str(tmp_path / "kept")).columns) == {"dim", "column_name", "value", "mean", "std", "centroids"}
 
 
+def test_silhouettes_equal_a_comparison_of_all_records(spark, tables, records):
+    model = duckdb_frame(tables, "SELECT * FROM scaled_model ORDER BY dim")
+    raw = np.stack([(records[r.column_name] == r.value).astype(float) if r.value else records[r.column_name] for r in model.itertuples()], 1)
+    x = (raw - model["mean"].to_numpy()) / np.where(model["std"] == 0, 1, model["std"])
+    cluster = nearest(x, np.stack(model.centroids, 1))
+    away = np.stack([((x - row) ** 2).sum(1) for row in x])
+    scores = np.zeros(len(x))
+    for i, own in enumerate(cluster):
+        sums = np.bincount(cluster, away[i], 20) / np.maximum(np.bincount(cluster, minlength=20) - (np.arange(20) == own), 1)
+        others = min(sums[c] for c in set(cluster) if c != own)
+        if (cluster == own).sum() > 1:
+            scores[i] = (others - sums[own]) / max(others, sums[own])
+    got = {r.cluster: (r.n, r.silhouette) for r in scaled_model.cluster_silhouette(spark, tables).collect()}
+    assert got == {c: ((cluster == c).sum(), pytest.approx(scores[cluster == c].mean(), abs=1e-6)) for c in set(cluster)}
+
+
+def test_alike_records_become_one_weighted_vector(spark, tables, records):
+    fields = [*CATEGORICAL_COLUMNS, *NUMERIC_COLUMNS]
+    expected = {}
+    for _, group in records.groupby(fields):
+        labels = Counter(group.label)
+        expected[group.conn_id.min()] = (len(group), min(labels, key=lambda label: (-labels[label], label)), len(labels))
+    got = features.weighted_training_set(spark, tables).collect()
+    assert {r.conn_id: (r.weight, r.label, r.n_labels) for r in got} == expected
+    weights, x = np.array([r.weight for r in got]), np.array([r.features for r in got])
+    assert np.allclose(weights @ x / weights.sum(), 0, atol=1e-9) and np.allclose(weights @ x**2 / weights.sum(), x.any(0))
+
+
 def test_text_files_become_clustered_text_files(spark, tmp_path):
     # Landed lines made up for the test: two kinds of traffic, one line too short.
     (tmp_path / "landing" / "day").mkdir(parents=True)
