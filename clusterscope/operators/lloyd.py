@@ -68,7 +68,7 @@ def initial_centroids(vectors: DataFrame, k: int, id_col: str,
 MAX_LABELS = 10_000
 
 
-def _nearest_kernel():
+def nearest_kernel():
     """The per-batch assignment kernel, built as a closure so that tasks receive
     it by value and need nothing from this package on the executors."""
 
@@ -115,7 +115,7 @@ def _partial_sums(packed_bc, features_col: str, label_col: str | None, labels: l
     flat vector of per-cluster counts, squared and plain distance totals,
     coordinate sums and (cluster, label) counts.  ``packed_bc`` is a broadcast
     list of centroid matrices."""
-    nearest = _nearest_kernel()
+    nearest = nearest_kernel()
     label_index = {v: i for i, v in enumerate(labels)}
     n_labels = len(labels) + 1  # the last slot counts null labels
 

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from clusterscope.operators import mllib, restarts
 from clusterscope.plans import features, retraining, scaled_model
 from clusterscope.plans.common import clean_records_sql
 from clusterscope.plans.text_export import cluster_text_folder
@@ -128,3 +129,21 @@ def test_text_files_become_clustered_text_files(spark, tmp_path):
     assert cost <= ((first - centroids[nearest(first, centroids)]) ** 2).sum() + 1e-6
     with pytest.raises(FileExistsError):
         cluster_text_folder(spark, *paths, k=4, runs=2)
+
+
+def test_restarts_start_as_well_as_mllib(spark):
+    # Forty groups of very unequal size, made up for the test: random rows would miss the small ones.
+    rng = np.random.default_rng(4)
+    centres, sizes = rng.normal(0, 100, (40, 6)), np.maximum(3, (900 / np.arange(1, 41) ** 1.5).astype(int))
+    rows = [(i, (centres[g] + rng.normal(0, 1, 6)).tolist()) for i, g in enumerate(np.repeat(np.arange(40), sizes))]
+    vectors = spark.createDataFrame(rows, "id long, features array<double>").cache()
+    ours = restarts.fit_restarts(vectors, [10, 40], runs=3, label_col=None)
+    theirs = mllib.fit_many(mllib.ml_input(vectors), [10, 40], runs=3)
+    assert all(ours[k].cost <= 1.01 * theirs[k].cost for k in ours)
+    assert ours[40].cost < 2 * 6 * len(rows)
+
+
+def test_restarts_on_fewer_distinct_rows_than_clusters(spark):
+    vectors = spark.createDataFrame([(i, [float(i % 3)]) for i in range(30)], "id long, features array<double>")
+    fit = restarts.fit_restarts(vectors, [5], runs=2, label_col=None)[5]
+    assert fit.cost == 0 and fit.centroids.k == 3
