@@ -1,9 +1,11 @@
 """Sharding by vector bin packing: bytes, tokens and rows are balanced together.
 
 Rows with equal texts form a group.  Groups are hashed into a bounded number
-of cells; groups too heavy for that are split into pieces of their own.  The
-cells are placed one by one, heaviest first, in the shard whose residual
-capacity has the highest dot product with the cell's needs.
+of cells; those too heavy for that have several cells of their own, so that no
+task numbers the rows of a large group alone.  The cells of a group are placed
+together unless it is larger than a shard.  What is placed goes, heaviest
+first, to the shard whose residual capacity has the highest dot product with
+its needs.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ def shard_documents(docs: DataFrame, shards: int, cells_per_shard: int = CELLS_P
 
     A row needs the UTF-8 bytes of its text plus one, its white-space-separated
     tokens, and one row; a null text has no bytes.  Equal texts share a shard
-    unless their group is heavier than a cell should be.  Columns named shard
+    unless they need more than an equal part of all bytes, tokens or rows.  Columns named shard
     or slot are replaced.  An empty table stays empty.
     """
     spark = docs.sparkSession
@@ -54,16 +56,20 @@ def shard_documents(docs: DataFrame, shards: int, cells_per_shard: int = CELLS_P
     # Groups above the size of an average cell: fewer than 3 x cells, whatever the data.
     share = F.greatest(*(F.col(n) * cells / F.lit(max(total[n] or 0, 1)) for n in NEEDS))
     heavy = (groups.filter((share > 1) & (F.col("rows") > 1))
-             .select("__group__", F.least(F.ceil(share), F.col("rows")).cast("int").alias("__pieces__")))
-    # Rows of a heavy group are spread by a hash of their id, all others are pieces of their own cell.
+             .select("__group__", F.least(F.ceil(share), F.col("rows")).cast("int").alias("__pieces__"),
+                     (share <= cells_per_shard).alias("__fits__")))
+    # Rows of a heavy group are spread over its cells by a hash of their id.
     dealt = (measured.join(F.broadcast(heavy), "__group__", "left")
              .withColumn("__cell__", F.when(
                  F.col("__pieces__").isNull(), F.pmod("__group__", F.lit(cells)))
-                 .otherwise(F.lit(cells) + F.pmod(F.xxhash64("__group__", F.pmod(F.xxhash64("doc_id"), "__pieces__")),
-                                                  F.lit(8 * cells)))))
-    needs = [tuple(r) for r in dealt.groupBy("__cell__").agg(*sums).orderBy("__cell__").collect()]
-    table = np.array(needs, dtype=np.int64).reshape(-1, 4)
-    chosen = place(table[:, 1:].astype(float), shards)
+                 .otherwise(F.xxhash64("__group__", F.pmod(F.xxhash64("doc_id"), "__pieces__"))))
+             .withColumn("__unit__", F.when(F.col("__fits__"), F.col("__group__")).otherwise(F.col("__cell__"))))
+    needs = [tuple(r) for r in dealt.groupBy("__cell__").agg(*sums, F.min("__unit__")).orderBy("__cell__").collect()]
+    table = np.array(needs, dtype=np.int64).reshape(-1, 5)
+    units, unit = np.unique(table[:, 4], return_inverse=True)
+    together = np.zeros((len(units), len(NEEDS)))
+    np.add.at(together, unit, table[:, 1:4])
+    chosen = place(together, shards)[unit]
     firsts = np.zeros(len(table), np.int64)
     for shard in range(shards):
         own = chosen == shard

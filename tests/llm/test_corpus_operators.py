@@ -124,6 +124,14 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_keep_columns_with_clashing_names(spark):
+    names = ["key", "row", "bands", "bag", "band", "size", "class", "first", "component"]
+    texts = spark.createDataFrame([(i, prose(i // 2, 60), *range(i, i + len(names))) for i in range(6)], ["doc_id", "text", *names])
+    rows = near_dedup.near_duplicates(texts, texts.columns).collect()
+    assert sorted(tuple(r[n] for n in names) for r in rows) == [tuple(range(i, i + len(names))) for i in range(6)]
+    assert {r.doc_id: (r.class_id, r.kept) for r in rows} == {i: (i - i % 2, i % 2 == 0) for i in range(6)}
+
+
 def test_edited_copies_link_through_any_row_of_a_bucket(spark):
     original = prose(50, 400).split()
     rows = []
@@ -217,6 +225,21 @@ def test_shards_are_even_and_gapless(docs, empty):
     assert np.ptp(np.bincount(even)) < 12
 
 
+def test_equal_texts_share_a_shard_if_they_fit(spark):
+    copies = [260, 250, 120, 40, 9, 3, 2, 2]  # a shard's equal part is 285 rows
+    texts = [prose(i, 30) for i, n in enumerate(copies) for _ in range(n)] + [prose(100 + i, 20 + i % 25) for i in range(700)]
+    texts += [prose(7000, 30)] * 900  # too many for one shard
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.shard_documents(docs, 8, cells_per_shard=64).collect()
+    sizes, places = Counter(), {}
+    for r in rows:
+        sizes[r.shard] += len(r.text) + 1
+        places.setdefault(r.text, set()).add(r.shard)
+    assert {text for text, where in places.items() if len(where) > 1} == {prose(7000, 30)}
+    assert len(rows) == len(texts) and len(sizes) == 8
+    assert max(sizes.values()) < 1.03 * min(sizes.values())
+
+
 def test_passages_of_earlier_documents_go(docs, empty):
     got = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs).filter("doc_id between 100 and 400").collect()}
     before = {r.doc_id: r.text for r in docs.filter("doc_id between 100 and 400").collect()}
