@@ -21,7 +21,8 @@ from tokenizers import Tokenizer
 
 MAX_LENGTH = 4096
 END_ID = 2
-CACHE_WORDS = 1_500_000
+CACHE_BYTES = 96 << 20
+ENTRY_BYTES = 200  # what a remembered word takes besides its letters and ids
 DIVIDER = "\x01"  # a single token that hardly occurs in texts
 MARKS = (".", ",")
 # Characters that Python and Arrow take for white space but the tokenizer's patterns do not.
@@ -38,12 +39,13 @@ class WordTokenizer:
     """Ids of texts from a tokenizer that never joins characters across white space.
 
     Each distinct white-space-delimited word is tokenised once and remembered,
-    up to ``CACHE_WORDS`` words; then the memory starts afresh.
+    up to about ``CACHE_BYTES``; then the memory starts afresh.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.held = 0
         self.divider_id, = self.tokenizer.encode(DIVIDER, add_special_tokens=False).ids
 
     def ids(self, text: str) -> np.ndarray:
@@ -65,9 +67,11 @@ class WordTokenizer:
         """The ids of distinct words, packed."""
         known = self.known
         new = [w for w in words if w not in known]
-        if len(known) + len(new) > CACHE_WORDS:
+        self.held += sum(map(len, new)) * 3 + len(new) * ENTRY_BYTES
+        if self.held > CACHE_BYTES:
             known.clear()
             new = words
+            self.held = sum(map(len, new)) * 3 + len(new) * ENTRY_BYTES
         # The mark after a word is a token of its own, so "word." follows from "word" and ".".
         # Not so where normalisation ends the word in a combining mark, which takes the full stop along.
         marked = [w for w in new if w[-1:] in MARKS and w[:-1].isalpha() and ends_in_letter(w[:-1])]
