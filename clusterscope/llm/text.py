@@ -1,7 +1,7 @@
 """Helpers shared by the text operators: Arrow text buffers, word hashes, written tables.
 
-Texts are processed as the UTF-8 bytes that Arrow already holds, a few
-megabytes at a time, so memory stays flat however large an Arrow batch is.
+Texts are processed as the UTF-8 bytes that Arrow already holds, a quarter
+of a megabyte at a time, so memory stays flat however large an Arrow batch is.
 A null text is an empty text everywhere.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 RADIX = 0x9E3779B97F4A7C15
 RADIX_INVERSE = pow(RADIX, -1, 1 << 64)
 
@@ -47,7 +47,7 @@ EXACT_CODES = mix(np.arange(256, dtype=np.uint64) + np.uint64(257))
 
 
 class Powers:
-    """Powers of an odd 64-bit number, kept for the longest slice met so far."""
+    """Powers of an odd 64-bit number, kept for slices of the usual size; longer texts get theirs anew."""
 
     def __init__(self, base: int):
         self.base = base
@@ -58,7 +58,10 @@ class Powers:
             size = 1 << int(n).bit_length()
             steps = np.full(size, self.base, np.uint64)
             steps[0] = 1
-            self.values = np.multiply.accumulate(steps)
+            powers = np.multiply.accumulate(steps)
+            if size > 4 * SLICE_BYTES:
+                return powers[:n]
+            self.values = powers
         return self.values[:n]
 
 
