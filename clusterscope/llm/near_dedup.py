@@ -5,8 +5,10 @@ process over its weight (how often it occurs), cut into intervals that double
 in length; the earliest points that fall to each signature component agree
 between two bags with the probability of their weighted Jaccard similarity.
 Signatures are banded, and the true overlap of the bags decides.  Within a
-band's bucket every document is compared with the first one, then in rounds
-with the others, until each pair is compared or already in one class.
+band's bucket every document is compared with the first one.  Of the others,
+those with too many shingles of their own cannot be near anything and leave;
+the rest are compared in rounds, until each pair is compared, ruled out by
+what its bags can share at most, or already in one class.
 """
 
 from __future__ import annotations
@@ -17,18 +19,18 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from clusterscope.llm.components import connected_components
-from clusterscope.llm.text import materialize, mix, slices, utf8_buffers, with_fields, word_hashes
+from clusterscope.llm.text import materialize, mix, slices, utf8_buffers, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 4
 TOP_RANK = 16
 ROUND_PAIRS = 8  # pairs per bucket entry that one round may compare, if it can choose
+BOUND_PASSES = 3  # fewer rows share fewer shingles, so each pass rules out more
 
 
 def shingle_hashes(words: np.ndarray) -> np.ndarray:
@@ -109,25 +111,46 @@ def text_bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
             weights = np.diff(np.append(starts, len(ordered)))
             nth = np.arange(len(ordered)) - np.repeat(starts, weights)
-            bag = np.unique((mix(ordered + nth.astype(np.uint64)) >> np.uint64(32)).astype("<u4"))
+            bag = np.unique((mix(ordered + nth.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32).view(np.int32))
             yield band_hashes(bag_signature(ordered[starts], weights, BANDS * BAND_ROWS)), bag
 
 
+def can_reach(common: Column, size: Column, other_size: Column, similarity: float) -> Column:
+    """Whether bags of these sizes can be similar enough if they share at most ``common`` elements."""
+    return common * (1 + similarity) + 1e-6 >= similarity * (size + other_size)
+
+
 def overlapping(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose bags have at least the given weighted Jaccard similarity."""
-    both = (pairs.join(bags.select(F.col("row").alias("b"), F.col("bag").alias("bag_b")), "b")
-            .join(bags.select(F.col("row").alias("a"), F.col("bag").alias("bag_a")), "a").select("a", "b", "bag_a", "bag_b"))
+    return (pairs.join(bags.select(F.col("row").alias("b"), F.col("bag").alias("bag_b")), "b")
+            .join(bags.select(F.col("row").alias("a"), F.col("bag").alias("bag_a")), "a")
+            .filter(can_reach(F.size(F.array_intersect("bag_a", "bag_b")), F.size("bag_a"), F.size("bag_b"), similarity))
+            .select("a", "b"))
+
+
+def of_mixed_buckets(entries: DataFrame) -> DataFrame:
+    """The entries (band, class, ...) of buckets that hold more than one class."""
+    mixed = entries.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    return entries.join(mixed.select("band"), "band", "left_semi")
+
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("bag_a"), batch.column("bag_b")):
-                x, y = (np.frombuffer(v.as_buffer(), "<u4") for v in (left, right))
-                shared = len(np.intersect1d(x, y, assume_unique=True)) if min(len(x), len(y)) >= similarity * max(len(x), len(y)) else 0
-                keep.append(shared >= similarity * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def without_singular(entries: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """``entries`` (row, band, size, class, ...) without rows that no row of their bucket can be similar to.
 
-    return both.mapInArrow(compare, "a long, b long")
+    An element that only one of the rows holds is shared with none of them.
+    What is left of a bag, ``common``, bounds its overlap with any other.
+    """
+    entries = entries.withColumn("common", F.col("size"))
+    for _ in range(BOUND_PASSES):
+        held = bags.join(entries.select("row").distinct(), "row", "left_semi").select("row", F.explode("bag").alias("element"))
+        own = (held.groupBy("element").agg(F.count("*").alias("n"), F.min("row").alias("row")).filter("n = 1")
+               .groupBy("row").agg(F.count("*").alias("own")))
+        smallest = entries.groupBy("band").agg(F.min("size").alias("smallest"))
+        bounded = (entries.drop("common").join(own, "row", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0)))
+                   .drop("own").join(smallest, "band")
+                   .filter(can_reach(F.col("common"), F.col("size"), F.greatest("smallest", "common"), similarity)).drop("smallest"))
+        entries = materialize(of_mixed_buckets(materialize(bounded, "buckets")), "buckets")
+    return entries
 
 
 def remaining_links(entries: DataFrame, edges: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
@@ -140,13 +163,16 @@ def remaining_links(entries: DataFrame, edges: DataFrame, bags: DataFrame, simil
     have merged, and every pair has its turn in one round.
     """
     part = F.xxhash64("row").bitwiseAND((1 << 32) - 1)
-    waiting = entries.withColumn("rank", F.floor(F.log(4.0, F.lit(float(1 << 32)) / (part + 1))).cast("int"))
     components = connected_components(edges)
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return (rows.drop("class").join(components, rows.row == components.node, "left")
+                .withColumn("class", F.coalesce("component", "row")).drop("node", "component"))
+
+    waiting = entries.withColumn("rank", F.floor(F.log(4.0, F.lit(float(1 << 32)) / (part + 1))).cast("int"))
+    waiting = without_singular(materialize(of_mixed_buckets(labelled(waiting)), "buckets"), bags, similarity)
     while True:
-        labelled = (waiting.select("row", "band", "size", "rank").join(components, waiting.row == components.node, "left")
-                    .select("row", "band", "size", "rank", F.coalesce("component", "row").alias("class")))
-        mixed = labelled.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
-        waiting = materialize(labelled.join(mixed, "band", "left_semi"), "buckets")
+        waiting = materialize(of_mixed_buckets(labelled(waiting)), "buckets")
         ranks = range(TOP_RANK + 1)
         sizes = waiting.groupBy("band").agg(F.count("*").alias("n"), *(F.count_if(F.col("rank") >= r).alias(f"n{r}") for r in ranks))
         total = sizes.agg(F.sum("n").alias("n"), *(F.sum(F.col("n") * F.col(f"n{r}")).alias(f"n{r}") for r in ranks)).first()
@@ -154,10 +180,10 @@ def remaining_links(entries: DataFrame, edges: DataFrame, bags: DataFrame, simil
             return edges
         highest = max(r for r in ranks if total[f"n{r}"])
         rank = min([highest, *(r for r in ranks if total[f"n{r}"] <= ROUND_PAIRS * total.n)])
-        one = waiting.filter(F.col("rank") >= rank).select("band", *(F.col(c).alias(f"{c}_a") for c in ("row", "size", "class")))
+        one = waiting.filter(F.col("rank") >= rank).select("band", *(F.col(c).alias(f"{c}_a") for c in ("row", "size", "class", "common")))
         pairs = (one.join(waiting, "band")
                  .filter((F.col("class") != F.col("class_a")) & ((F.col("rank") < rank) | (F.col("row_a") < F.col("row")))
-                         & (F.least("size", "size_a") >= similarity * F.greatest("size", "size_a")))
+                         & can_reach(F.least("common", "common_a"), F.col("size"), F.col("size_a"), similarity))
                  .select(F.least("row", "row_a").alias("a"), F.greatest("row", "row_a").alias("b")).distinct())
         found = materialize(overlapping(pairs, bags, similarity), "links")
         if found.limit(1).count():
@@ -177,21 +203,22 @@ def near_duplicates(docs: DataFrame, columns: Sequence[str] = ("doc_id",), simil
     Input columns named class_id or kept are replaced.
     """
     columns = [c for c in columns if c not in ("class_id", "kept")]
-    source = docs.select(*columns, F.coalesce("text", F.lit("")).alias("__text__"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"))
-    schema = with_fields(source.drop("__text__").schema, {"bands": ArrayType(LongType()), "bag": "binary"})
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bands, bags = [], []
-            for hashes, bag in text_bags(batch.column("__text__")):
-                bands.append(hashes)
-                bags.append(bag.tobytes())
-            kept = [c for i, c in enumerate(batch.columns) if batch.schema.names[i] != "__text__"]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(bands, pa.list_(pa.int64())), pa.array(bags, pa.binary())], schema.names)
-
-    signed = materialize(source.mapInArrow(sign, schema).withColumn("row", F.monotonically_increasing_id()), "bags")
+    text = F.coalesce("text", F.lit(""))
+
+    def sign(texts: pa.Array) -> pa.Array:
+        bands, bags = [], []
+        for hashes, bag in text_bags(texts):
+            bands.append(hashes)
+            bags.append(bag)
+        return pa.StructArray.from_arrays([pa.array(bands, pa.list_(pa.int64())), pa.array(bags, pa.list_(pa.int32()))], ["bands", "bag"])
+
+    # Only the text goes to Python; the other columns stay where they are.
+    signature = F.arrow_udf(sign, "bands array<long>, bag array<int>")(text)
+    rows = materialize(docs.select(*columns, F.xxhash64(text).alias("__key__"), signature.alias("__signature__"))
+                       .withColumn("__row__", F.monotonically_increasing_id()), "bags")
+    signed = rows.select(F.col("__key__").alias("key"), F.col("__row__").alias("row"), "__signature__.bands", "__signature__.bag")
     texts = materialize(signed.groupBy("key").agg(F.min("row").alias("row")), "texts")
-    entries = (signed.select("row", "bands", (F.octet_length("bag") / 4).alias("size")).join(texts, "row", "left_semi")
+    entries = (signed.select("row", "bands", F.size("bag").alias("size")).join(texts, "row", "left_semi")
                .select("row", "size", F.explode("bands").alias("band")))
     firsts = entries.groupBy("band").agg(F.min("row").alias("a"), F.max("row").alias("last")).filter("a < last").drop("last")
     links = materialize(entries.join(firsts, "band").filter("a < row").groupBy("a", F.col("row").alias("b")).count(), "candidates")
@@ -211,8 +238,8 @@ def near_duplicates(docs: DataFrame, columns: Sequence[str] = ("doc_id",), simil
     components = connected_components(edges)
 
     classes = (texts.join(components, texts.row == components.node, "left")
-               .select("key", F.coalesce("component", "row").alias("class")))
-    members = signed.select(*columns, "key", "row").join(classes, "key")
-    first = members.groupBy("class").agg(F.min(F.struct("doc_id", "row")).alias("first"))
-    return members.join(first, "class").select(
-        *columns, F.col("first.doc_id").alias("class_id"), (F.col("row") == F.col("first.row")).alias("kept"))
+               .select(F.col("key").alias("__key__"), F.coalesce("component", "row").alias("__class__")))
+    members = rows.drop("__signature__").join(classes, "__key__")
+    first = members.groupBy("__class__").agg(F.min(F.struct("doc_id", "__row__")).alias("__first__"))
+    return members.join(first, "__class__").select(
+        *columns, F.col("__first__.doc_id").alias("class_id"), (F.col("__row__") == F.col("__first__.__row__")).alias("kept"))
