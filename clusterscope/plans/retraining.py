@@ -45,11 +45,11 @@ def train_then_classify(spark: SparkSession, base_dir: str, k: int = 100, steps:
     if training.isEmpty():
         raise ValueError("no records are old enough to train on")
     encoder = fit_mixed_encoder(training)
-    vectors = lloyd.persisted(training.select("conn_id", "label", encoder.new_vector().alias("features")))
+    vectors = lloyd.persisted_vectors(training.select("conn_id", "label", encoder.new_vector().alias("features")))
     try:
-        final = lloyd.refine(vectors, lloyd.initial_centroids(vectors, k, "conn_id"), steps, final_evaluation=False).centroids[-1]
+        final = lloyd.refine(vectors, lloyd.initial_centroids(vectors, k, "conn_id"), steps, final_evaluation=False).final
         by_count = Window.partitionBy("cluster").orderBy(F.desc("n"), "label")
-        names = {r.cluster: r.label for r in lloyd.assign_batches(vectors, final).groupBy("cluster", "label").agg(F.count("*").alias("n"))
+        names = {r.cluster: r.label for r in lloyd.assign_batches(lloyd.unpacked(vectors), final).groupBy("cluster", "label").agg(F.count("*").alias("n"))
                  .withColumn("place", F.row_number().over(by_count)).filter("place = 1").collect()}
     finally:
         vectors.unpersist()
@@ -75,9 +75,9 @@ def moved_centroids(model: DataFrame, encoder: MixedEncoder) -> Centroids:
 def retrained(records: DataFrame, model: DataFrame, steps: int = 20) -> DataFrame:
     """The model after ``steps`` refinements on ``records``, with their categories and scaling; clusters keep their ids."""
     encoder = fit_mixed_encoder(records)
-    vectors = lloyd.persisted(records.select(encoder.scaled_vector().alias("features")))
+    vectors = lloyd.persisted_vectors(records.select(encoder.scaled_vector().alias("features")))
     try:
-        final = lloyd.refine(vectors, moved_centroids(model, encoder), steps, final_evaluation=False).centroids[-1]
+        final = lloyd.refine(vectors, moved_centroids(model, encoder), steps, final_evaluation=False).final
     finally:
         vectors.unpersist()
     rows = [(dim, *dimension, mean, std, list(coordinates)) for dim, (dimension, mean, std, coordinates) in enumerate(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -206,3 +207,29 @@ def test_signed_zeros_are_one_payload(spark):
     rows = spark.createDataFrame([(1, 0.0, 1), (1, -0.0, 2)], "conn_id long, x double, t int")
     rows = rows.selectExpr("conn_id", "x", "timestamp_seconds(t) AS ingest_ts")
     assert duplicate_report(rows).first().same_payload
+
+
+def test_many_fits_keep_no_sums_of_past_steps(spark, six):
+    cents = Centroids([0, 1], [[1.0, 1.0], [10.0, 10.0]])
+    trace = lloyd.refine(six, cents, 3, final_evaluation=False)
+    assert trace.final.vectors == [[1.0, 1.0], [10.0, 11.0]]
+    assert len(trace.evaluations) == 3 and not any(ev.sums for ev in trace.evaluations)
+
+
+def test_packed_vectors_are_small_and_give_their_rows_back(spark):
+    slots = F.array(*[(F.col("id") % 100 == i).cast("double") for i in range(100)])
+    df = spark.range(5000).select("id", F.when(F.col("id") > 9, "x").alias("label"), slots.alias("features"))
+    blocks = lloyd.packed(df)
+    assert blocks.agg(F.sum(F.octet_length("features"))).first()[0] < 5000 * 100 * 8 / 20
+    assert sorted(lloyd.unpacked(blocks).select(*df.columns).collect()) == sorted(df.collect())
+    assert [r.id for r in lloyd.unpacked(blocks, lambda i: i == 4321).collect()] == [4321]
+    assert lloyd.initial_centroids(blocks, 3, "id") == lloyd.initial_centroids(df, 3, "id")
+
+
+def test_nearest_centroids_far_from_the_origin_are_exact():
+    # Made-up points whose squared lengths swallow the differences between their distances.
+    rng = np.random.default_rng(1)
+    x, cents = 1e9 + rng.integers(0, 4, (500, 5)), 1e9 + rng.integers(0, 4, (40, 5))
+    d2 = ((x[:, None] - cents) ** 2).sum(2)
+    arg, best = lloyd.nearest_kernel()(cents)(x)
+    assert (arg == d2.argmin(1)).all() and (best == d2.min(1)).all()
