@@ -42,6 +42,7 @@ def test_first_arrivals_across_batches_and_restarts(spark, tmp_path):
     assert good == {1: T0 + dt.timedelta(minutes=3), 4: T0 + dt.timedelta(minutes=3002)}
     bad = {r["conn_id"]: r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert bad == {2: "null_text", 3: "not_finite"}
+    assert spark.read.parquet(f"{out}/quarantine").filter("isnan(duration)").count() == 1  # kept as delivered
     srec.start_label_counts(spark, out, str(tmp_path / "ck_labels")).awaitTermination()
     counts = {r["label"]: r["n"] for r in latest_rows(spark, f"{out}/label_counts", ["label"]).collect()}
     assert counts == {"normal.": 3, "smurf.": 1}
