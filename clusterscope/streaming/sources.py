@@ -64,7 +64,7 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType | str, be
         return (rows if before is None else rows.filter(F.col("batch_id") < before)).drop("batch_id")
     except Exception as err:  # a table with no batch yet has no files to infer from
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
+            return spark.range(0).select(F.from_json(F.lit(None), schema).alias("row")).select("row.*")
         raise
 
 

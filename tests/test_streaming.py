@@ -48,6 +48,15 @@ def test_first_arrivals_across_batches_and_restarts(spark, tmp_path):
     assert counts == {"normal.": 3, "smurf.": 1}
 
 
+def test_records_are_shuffled_once_to_find_first_arrivals(spark):
+    batch = spark.createDataFrame([_record(1, 5), _record(2, 6), _record(None, 7), _record(None, 8)], conn_record_schema())
+    arrived = srec.first_arrivals(batch, spark.createDataFrame([(1,)], "conn_id long"))
+    plan = arrived.sparkSession._jvm.PythonSQLUtils.explainString(arrived._jdf.queryExecution(), "simple")
+    assert plan.count("Exchange hashpartitioning") <= 2  # the batch and the ids of earlier arrivals
+    assert sorted(r["conn_id"] or 0 for r in arrived.collect()) == [0, 2]
+    assert [r["conn_id"] for r in srec.first_arrivals(batch, spark.createDataFrame([(None,), (1,)], "conn_id long")).collect()] == [2]
+
+
 def test_late_rows_are_kept_apart_from_window_counts(spark, tmp_path):
     from clusterscope.operators.assign import Centroids
 
