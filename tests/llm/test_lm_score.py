@@ -67,11 +67,28 @@ def test_probabilities_of_the_next_word_add_up_to_one():
     rng = np.random.default_rng(1)
     inputs, gate = rng.normal(size=(4, 300)), rng.integers(0, 5, 300)
     ways = rng.dirichlet(np.ones(6), size=(2, 300))
-    # Weights learn from what came before, so only the first block can be compared between words.
-    total = sum(lm_score.mixed(inputs, gate, ways[0, :, i], ways[1, :, i])[:lm_score.BLOCK] for i in range(6))
+    # Weights learn from every word before, so texts are compared that differ in their last word only.
+    total = np.zeros(300)
+    for i in range(6):
+        for n in range(1, 301):
+            likely, other = (np.append(way[:n - 1, 0], way[n - 1, i]) for way in ways)
+            total[n - 1] += lm_score.mixed(inputs[:, :n], gate[:n], likely, other, np.array([n]))[-1]
     assert np.allclose(total, 1)
 
 
+def test_weights_learn_from_every_bit_and_from_their_own_text_only():
+    rng = np.random.default_rng(2)
+    inputs, gate, likely, other = rng.normal(size=(4, 90)), rng.integers(0, 3, 90), rng.random(90), rng.random(90)
+    ends, expected = np.array([40, 41, 90]), []
+    for a, b in zip([0, 40, 41], ends):
+        weights = np.full((lm_score.GATES, 4), 0.25)
+        for i in range(a, b):
+            chance = 1 / (1 + math.exp(-weights[gate[i]] @ inputs[:, i]))
+            expected.append(chance * likely[i] + (1 - chance) * other[i])
+            weights[gate[i]] += lm_score.RATE * (chance * likely[i] / expected[-1] - chance) * inputs[:, i]
+    assert np.allclose(lm_score.mixed(inputs, gate, likely, other, ends), expected, rtol=1e-12)
+
+
 def test_probabilities_of_different_texts_add_up_to_no_more_than_one(spark, texts):
     known = [*PAIRS, *PAIRS.values()]
     others = ["", *known, *(f"{a} {b}" for a in known for b in known), *"abcdefgh"]
