@@ -233,3 +233,21 @@ def test_nearest_centroids_far_from_the_origin_are_exact():
     d2 = ((x[:, None] - cents) ** 2).sum(2)
     arg, best = lloyd.nearest_kernel()(cents)(x)
     assert (arg == d2.argmin(1)).all() and (best == d2.min(1)).all()
+
+
+def test_near_vectors_share_a_block_and_far_centroids_are_ruled_out_exactly(spark):
+    rng = np.random.default_rng(3)
+    groups = rng.integers(0, 8, 20_000)
+    x = groups[:, None] * 100.0 + rng.integers(0, 5, (20_000, 3))
+    df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "id long, features array<double>").coalesce(1)
+    read = lloyd.block_reader()
+    blocks = [read(r.features) for r in lloyd.packed(df).collect()]
+    assert sum(map(len, blocks)) == len(x)
+    assert np.mean([len(np.unique(b[:, 0] // 100)) for b in blocks]) < 4
+    # Whole numbers, so that distances are exact and many are equal; some centroids occur twice.
+    cents = np.concatenate([x[:40], x[:5], x[40:60] + 1])
+    nearest = lloyd.nearest_kernel()(cents)
+    for block in map(np.ascontiguousarray, blocks):
+        d2 = ((block[:, None] - cents) ** 2).sum(2)
+        arg, best = nearest(block)
+        assert (arg == d2.argmin(1)).all() and (best == d2.min(1)).all()
