@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clusterscope.operators import features as feat
 from clusterscope.plans.common import clean, clean_records_sql, numeric_array_sql
 from clusterscope.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
+from clusterscope.session import store
 from clusterscope.sources.tables import read_table
 
 
@@ -105,7 +106,8 @@ def weighted_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     least.  Records are counted by features and label first, on every task
     before the shuffle, so a very common record costs one row per task.
     """
-    records = clean(spark, base_dir, "conn_id", "label", *CATEGORICAL_COLUMNS, *NUMERIC_COLUMNS)
+    # The encoder reads them twice more.
+    records = store(clean(spark, base_dir, "conn_id", "label", *CATEGORICAL_COLUMNS, *NUMERIC_COLUMNS), "clean-records")
     fields = [*CATEGORICAL_COLUMNS, *NUMERIC_COLUMNS]
     by_label = records.groupBy(*fields, "label").agg(F.count("*").alias("n"), F.min("conn_id").alias("conn_id"))
     alike = by_label.groupBy(*fields).agg(
