@@ -251,3 +251,22 @@ def test_near_vectors_share_a_block_and_far_centroids_are_ruled_out_exactly(spar
         d2 = ((block[:, None] - cents) ** 2).sum(2)
         arg, best = nearest(block)
         assert (arg == d2.argmin(1)).all() and (best == d2.min(1)).all()
+
+
+def test_vectors_are_stored_at_once_under_the_setting_for_wide_rows(spark, monkeypatch):
+    from clusterscope.session import WIDE_ROW_FIELDS
+
+    def stored():
+        return {info.id() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo() if info.numCachedPartitions()}
+
+    seen, pack, before = [], lloyd.packed, stored()
+
+    def watched(*args):
+        seen.append(int(spark.conf.get("spark.sql.codegen.maxFields")))
+        return pack(*args)
+
+    monkeypatch.setattr(lloyd, "packed", watched)
+    vectors = lloyd.persisted_vectors(spark.createDataFrame([(1, [0.0, 1.0]), (2, [2.0, 3.0])], "id long, features array<double>"))
+    assert seen == [WIDE_ROW_FIELDS]
+    assert stored() - before
+    vectors.unpersist()
