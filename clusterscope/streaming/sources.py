@@ -59,8 +59,9 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType | str, before: int | None = None) -> DataFrame:
     """All rows written by ``write_batch`` to ``table``, or those of batches ``before`` one (empty when nothing was written)."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     try:
-        rows = spark.read.parquet(table)
+        rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])).parquet(table)
         return (rows if before is None else rows.filter(F.col("batch_id") < before)).drop("batch_id")
     except Exception as err:  # a table with no batch yet has no files to infer from
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):

@@ -49,6 +49,19 @@ def test_first_arrivals_across_batches_and_restarts(spark, tmp_path):
     assert counts == {"normal.": 3, "smurf.": 1}
 
 
+def test_first_arrivals_are_written_once(spark, tmp_path):
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    # The first delivery decides: id 1 was unusable at first, id 2 only later.
+    _land(spark, f"{landing}/b1", [_record(1, 3, label=None), _record(1, 5), _record(2, 4), _record(2, 6, service=None),
+                                   _record(3, 7, label=None), _record(3, 8, service=None)])
+    srec.start_arrivals(spark, f"{landing}/*", str(out), str(tmp_path / "ck")).awaitTermination()
+    assert sorted(p.name for p in out.iterdir()) == ["quarantine", "records"]
+    assert [r["conn_id"] for r in spark.read.parquet(f"{out}/records").collect()] == [2]
+    bad = spark.read.parquet(f"{out}/quarantine").collect()
+    assert sorted((r["conn_id"], r["ingest_ts"]) for r in bad) == [
+        (1, T0 + dt.timedelta(minutes=3)), (3, T0 + dt.timedelta(minutes=7))]
+
+
 def test_records_are_shuffled_once_to_find_first_arrivals(spark):
     batch = spark.createDataFrame([_record(1, 5), _record(2, 6), _record(None, 7), _record(None, 8)], conn_record_schema())
     arrived = srec.first_arrivals(batch, spark.createDataFrame([(1,)], "conn_id long"))
